@@ -15,7 +15,7 @@ from occasio.operators import evaluation, ranking, scoring
 from occasio.operators.sampling import assign_folds as draw_folds
 from occasio.operators.views import rated_with_context
 from occasio.plans.common import reviews, train_test, write_table
-from occasio.plans.sql import HEIGHT_CM, HEIGHT_PARTS, REVIEW_VIEW, bayes_sql
+from occasio.plans.sql import HEIGHT_CM, HEIGHT_PARTS, REVIEW_VIEW, bayes_sql, fill
 
 
 def context_item_means(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,8 +98,8 @@ def context_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CONTEXT_PROFILE_SQL = f"""
 WITH {REVIEW_VIEW},
-h AS (SELECT *, {HEIGHT_PARTS.format(h='height')} AS hp FROM v),
-hh AS (SELECT *, {HEIGHT_CM.format(p='hp')} AS height_cm FROM h)
+h AS (SELECT *, {fill(HEIGHT_PARTS, h='height')} AS hp FROM v),
+hh AS (SELECT *, {fill(HEIGHT_CM, p='hp')} AS height_cm FROM h)
 SELECT context, count(*) AS n_users, avg(height_cm) AS mean_height_cm FROM hh WHERE context IS NOT NULL GROUP BY context
 """
 

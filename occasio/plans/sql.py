@@ -5,6 +5,8 @@ job's definition declaratively and serve as independent checks of the
 DataFrame jobs.
 """
 
+from occasio.functions.measures import WHITESPACE
+
 # One row per review id, with the product and the stand-in context key.
 REVIEW_VIEW = """
 v AS (
@@ -38,8 +40,8 @@ scores_{source} AS (
 
 
 def trim_ws(x: str) -> str:
-    """DuckDB: strip leading and trailing white space."""
-    return "regexp_replace(" + x + r", '^\s+|\s+$', '', 'g')"
+    """DuckDB: strip leading and trailing white space (the same class as the Spark jobs)."""
+    return "regexp_replace(" + x + ", '^[" + WHITESPACE + "]+|[" + WHITESPACE + "]+$', '', 'g')"
 
 
 # Parts of a free-text height: split on a quote when present, else on 'ft',
@@ -55,3 +57,10 @@ HEIGHT_CM = (
     "THEN (12 * " + trim_ws("{p}[1]") + "::DOUBLE + coalesce(nullif(" + trim_ws("{p}[2]")
     + ", '')::DOUBLE, 0)) * 2.54 END)"
 )
+
+
+def fill(template: str, **values: str) -> str:
+    """Substitute ``{name}`` placeholders (templates contain other braces, so no str.format)."""
+    for key, value in values.items():
+        template = template.replace("{" + key + "}", value)
+    return template
