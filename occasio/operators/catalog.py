@@ -83,7 +83,7 @@ def catalog_documents(articles: DataFrame) -> DataFrame:
     """First row per raw product code with its ``_desc_all`` text."""
     fields = [F.col(c) if c in articles.columns else F.lit(None).cast("string") for c in ITEM_TEXT_FIELDS]
     firsts = first_per_key(articles.where(F.col("product_code").isNotNull()), "product_code")
-    return firsts.select("article_id", "product_code", item_text(fields).alias("_desc_all"))
+    return firsts.select("article_id", "product_code", item_text(fields).alias("_desc_all"), LOAD_ORDER)
 
 
 def label_documents(items: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -108,15 +108,16 @@ def label_items(items: DataFrame, seeds: DataFrame, weights: DataFrame, k: int =
             .groupBy("product_code", "label").agg(F.sum(F.col("weight") * F.col("sw")).alias("score")))
     per_item = dots.groupBy("product_code").agg(F.map_from_entries(F.collect_list(F.struct("label", "score"))).alias("scores"))
     all_labels = seeds.select(F.sort_array(F.collect_list(F.struct("position", "label"))).alias("l")).scalar()
-    with_scores = items.join(per_item, "product_code", "left")
-    scored = F.transform(all_labels, lambda s: F.struct(
+    # The subquery is attached as a column first: higher-order functions cannot hold subqueries.
+    with_scores = items.join(per_item, "product_code", "left").withColumn("_labels", all_labels)
+    scored = F.transform(F.col("_labels"), lambda s: F.struct(
         F.coalesce(F.col("scores")[s["label"]], F.lit(0.0)).alias("score"),
         s["position"].alias("position"), s["label"].alias("label")))
     ranked = F.array_sort(scored, lambda a, b: F.when(F.round(a["score"], SCORE_DECIMALS) > F.round(b["score"], SCORE_DECIMALS), F.lit(-1))
                           .when(F.round(a["score"], SCORE_DECIMALS) < F.round(b["score"], SCORE_DECIMALS), F.lit(1))
                           .otherwise(a["position"] - b["position"]))
     out = with_scores.withColumn("_top", F.slice(ranked, 1, k))
-    cols = ["article_id", "product_code", "_desc_all"]
+    cols = ["article_id", "product_code", "_desc_all"] + ([LOAD_ORDER] if LOAD_ORDER in items.columns else [])
     for i in range(1, k + 1):
         out = out.withColumn(f"rf11_top{i}", F.col("_top")[i - 1]["label"]).withColumn(f"rf11_s{i}", F.col("_top")[i - 1]["score"])
         cols += [f"rf11_top{i}", f"rf11_s{i}"]
