@@ -61,12 +61,18 @@ def tokens(text: Column, stop_words: Iterable[str] = ()) -> Column:
 
 
 def ngrams(toks: Column, n: int) -> Column:
-    """Adjacent ``n``-grams of a token array joined by one space; empty when too short."""
-    return F.when(
-        F.size(toks) >= n,
-        F.transform(F.sequence(F.lit(1), F.size(toks) - (n - 1)),
-                    lambda i: F.array_join(F.slice(toks, i, n), " ")),
-    ).otherwise(F.array().cast("array<string>"))
+    """Adjacent ``n``-grams of a token array joined by one space; empty when too short.
+
+    Built from positional slices zipped together, so the token expression is
+    never evaluated inside a lambda (which would re-run it per element).
+    """
+    size = F.size(toks)
+    grams = toks
+    for k in range(2, n + 1):
+        length = size - (k - 1)
+        grams = F.zip_with(F.slice(grams, 1, length), F.slice(toks, k, length),
+                           lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
 def ngram_range(toks: Column, sizes: Sequence[int]) -> Column:

@@ -66,8 +66,8 @@ def tfidf(docs: DataFrame, stop_words: Iterable[str] = ENGLISH_STOP_WORDS, ngram
     more than ``max_df*N`` documents are dropped; weight is
     ``count * (ln((1+N)/(1+df)) + 1)``.
     """
-    toks = tokens(F.lower(F.col("text")), stop_words)
-    terms = docs.select("doc_id", F.explode(ngram_range(toks, ngram_sizes)).alias("term"))
+    toks = docs.select("doc_id", tokens(F.lower(F.col("text")), stop_words).alias("_toks"))
+    terms = toks.select("doc_id", F.explode(ngram_range(F.col("_toks"), ngram_sizes)).alias("term"))
     tf = terms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     n_docs = docs.select(F.count(F.lit(1)).cast("double")).scalar()
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
