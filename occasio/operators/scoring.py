@@ -30,6 +30,11 @@ def bayesian_scores(rated: DataFrame, weight: float = 5.0) -> DataFrame:
     per_user = (rated.groupBy(*CELL, "user_id")
                 .agg(F.sum("rating").alias("sum_rating"), F.sum("fit_score").alias("sum_fit"),
                      F.count(F.lit(1)).alias("n_rows")))
+    return scores_from_user_cells(per_user, weight)
+
+
+def scores_from_user_cells(per_user: DataFrame, weight: float = 5.0) -> DataFrame:
+    """Smoothed scores from per-(cell, user) sums: ``sum_rating``, ``sum_fit``, ``n_rows``."""
     totals = per_user.agg(F.sum("sum_rating").alias("r"), F.sum("sum_fit").alias("f"),
                           F.sum("n_rows").alias("n"))
     global_rating = totals.select(F.col("r") / F.col("n")).scalar()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -19,8 +20,10 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        return str(pd.Timestamp(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
