@@ -152,3 +152,22 @@ def build_item_master(articles: DataFrame, labels: DataFrame, dress_type: str =
     joined = dresses.join(labs, "product_code", "inner").drop(LOAD_ORDER)
     total = F.coalesce(F.col("rf11_s1"), F.lit(0.0)) + F.coalesce(F.col("rf11_s2"), F.lit(0.0)) + F.coalesce(F.col("rf11_s3"), F.lit(0.0))
     return joined.where(total > 0).select("product_code", "prod_name", *LABEL_COLUMNS)
+
+
+def restrict_catalog(articles: DataFrame, seen: DataFrame, dress_type: str = "Dress", width: int = 10) -> DataFrame:
+    """Catalog articles whose padded code occurs in ``seen`` (``product_code``), one per code.
+
+    Keeps dresses, or every type when none of the seen articles is a dress.
+    The dress check is a one-row aggregate attached as a scalar subquery.
+    """
+    padded = articles.withColumn("product_code", pad_code(F.col("product_code"), width))
+    kept = padded.join(seen.select("product_code").distinct(), "product_code", "left_semi")
+    has_dress = kept.select(F.max(F.col("product_type_name") == dress_type)).scalar()
+    chosen = kept.where(~F.coalesce(has_dress, F.lit(False)) | (F.col("product_type_name") == dress_type))
+    return first_per_key(chosen, "product_code")
+
+
+def attach_item_attributes(df: DataFrame, items: DataFrame, cols: Sequence[str] = ("prod_name",),
+                           key: str = "product_code") -> DataFrame:
+    """Attach item attributes (names, labels) to rows by product code (left join)."""
+    return df.join(items.select(key, *cols), key, "left")

@@ -71,3 +71,13 @@ def test_item_and_style_text(spark):
     assert [r[0] for r in got] == ["short dress dress", ""]
     got = df.select(style_text(F.col("d"), F.col("b"))).collect()
     assert [r[0] for r in got] == ["Dress no description", "no name no description"]
+
+
+def test_context_spellings(spark):
+    from occasio.functions.keys import canonical_context, context_cluster, rental_context, short_context
+    df = spark.createDataFrame([(3, "Work ")], "c int, o string")
+    spellings = df.select(short_context(F.col("c"), F.col("o")), rental_context(F.col("c"), F.col("o"))).first()
+    assert tuple(spellings) == ("C3_work", "cluster_3_rent_work")
+    keys = spark.createDataFrame([(s,) for s in (*spellings, "cluster_3_work", "pear_work")], "k string")
+    got = [tuple(r) for r in keys.select(canonical_context(F.col("k")), context_cluster(canonical_context(F.col("k")))).collect()]
+    assert got == [("cluster_3_work", 3)] * 3 + [("pear_work", None)]

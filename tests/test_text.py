@@ -62,3 +62,13 @@ def test_top_ngrams_ranks(spark):
     got = phrases.top_ngrams(df, "rented_for", "review_text", (2, 3), 2, ["the", "again"]).collect()
     assert [(r["rented_for"], r["rank"], r["ngram"], r["occurrences"]) for r in got] == [
         ("party", 1, "red lace", 3), ("party", 2, "lace red", 2)]
+
+
+def test_restrict_catalog(spark):
+    arts = spark.createDataFrame([("1", "108775", "Dress"), ("2", "0108775", "Dress"), ("3", "200", "Top")],
+                                 "article_id string, product_code string, product_type_name string")
+    arts = catalog.with_load_order(arts)
+    seen = spark.createDataFrame([("0000108775",), ("0000000200",)], "product_code string")
+    assert [tuple(r) for r in catalog.restrict_catalog(arts, seen).select("product_code", "article_id").collect()] == [("0000108775", "1")]
+    only_tops = spark.createDataFrame([("0000000200",)], "product_code string")
+    assert [r[0] for r in catalog.restrict_catalog(arts, only_tops).select("article_id").collect()] == ["3"]
