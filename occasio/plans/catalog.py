@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from occasio.functions.text import ENGLISH_STOP_WORDS
 from occasio.operators import catalog, sampling
 from occasio.operators.views import one_per_review
-from occasio.plans.common import ensure_nonempty, rental, write_table
+from occasio.plans.common import ensure_nonempty, rental, stage_table
 from occasio.plans.sql import fill
 from occasio.plans.standardize import ITEM_TEXT, ORDERED_ARTICLES, PAD_CODE, articles
 from occasio.sources.tables import read_table
@@ -36,9 +36,9 @@ def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_labels(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the per-product label table and the label presence counts; return both."""
-    labels, _ = labelled_catalog(spark, base_dir)
-    written = write_table(spark, labels, "item_labels")
-    counts = write_table(spark, catalog.label_presence(written, seeds(spark, base_dir)), "label_counts")
+    written = stage_table(spark, base_dir, "item_labels", lambda: labelled_catalog(spark, base_dir)[0])
+    counts = stage_table(spark, base_dir, "label_counts",
+                         lambda: catalog.label_presence(written, seeds(spark, base_dir)))
     return written, counts
 
 
@@ -60,7 +60,7 @@ def item_master(spark: SparkSession, base_dir: str) -> DataFrame:
     if arts.where(F.col("product_type_name") == "Dress").limit(1).count() == 0:
         raise ValueError("the catalog holds no dress")
     labels, _ = write_labels(spark, base_dir)
-    master = write_table(spark, catalog.build_item_master(arts, labels), "item_master")
+    master = stage_table(spark, base_dir, "item_master", lambda: catalog.build_item_master(arts, labels))
     return ensure_nonempty(master, "no labelled dress remains in the catalog")
 
 

@@ -9,7 +9,7 @@ from occasio.functions.keys import pad_code
 from occasio.functions.text import style_text
 from occasio.operators import embeddings, scoring
 from occasio.operators.catalog import LOAD_ORDER, first_per_key
-from occasio.plans.common import write_table
+from occasio.plans.common import stage_table
 from occasio.plans.standardize import articles
 
 
@@ -23,8 +23,8 @@ def product_style_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Written style vectors per product code."""
-    vecs = embeddings.hashed_vectors(product_style_texts(spark, base_dir), "style_text")
-    return write_table(spark, vecs.select("product_code", "embedding"), "product_vectors")
+    return stage_table(spark, base_dir, "product_vectors", lambda: embeddings.hashed_vectors(
+        product_style_texts(spark, base_dir), "style_text").select("product_code", "embedding"))
 
 
 def embed_items(spark: SparkSession, base_dir: str) -> DataFrame:
