@@ -18,29 +18,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from occasio.functions.text import tokens
+from occasio.operators.ranking import broadcast_if_small
 
 EMBED_DIM = 384
 HASH_SEED = 42
 
-# Centroids are attached per context; up to this many contexts are broadcast.
-BROADCAST_CONTEXTS = 100_000
+# Centroids are attached per context; up to this many (about 16 MB of vectors)
+# are broadcast, more are joined with a shuffle.
+BROADCAST_CONTEXTS = 10_000
 
 
-def hashed_vectors(df: DataFrame, text_col: str, out: str = "embedding", dim: int = EMBED_DIM) -> DataFrame:
-    """Signed feature-hashing vectors of ``text_col``, L2-normalised (zero for empty text)."""
-    hashes = df.withColumn("_h", F.transform(tokens(F.lower(F.col(text_col))), lambda t: F.xxhash64(t, F.lit(HASH_SEED))))
-    zero = F.array_repeat(F.lit(0.0), dim)
+def hashed_vectors(df: DataFrame, text_col: str, out: str = "embedding", dim: int = EMBED_DIM,
+                   key: str = "product_code") -> DataFrame:
+    """Signed feature-hashing vectors of ``text_col`` per ``key``, L2-normalised (zero for empty text).
 
-    def add(acc: Column, h: Column) -> Column:
-        slot = F.pmod(h, F.lit(dim))
-        sign = F.when(F.shiftright(h, 32).bitwiseAND(F.lit(1)) == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.transform(acc, lambda x, i: F.when(i == slot, x + sign).otherwise(x))
-
-    raw = hashes.withColumn("_v", F.aggregate(F.col("_h"), zero, add)).drop("_h")
-    norm = F.sqrt(F.aggregate(F.col("_v"), F.lit(0.0), lambda a, x: a + x * x))
-    normed = raw.withColumn("_n", norm)
-    vec = F.when(F.col("_n") > 0, F.transform(F.col("_v"), lambda x: x / F.col("_n"))).otherwise(F.col("_v"))
-    return normed.withColumn(out, vec.cast("array<float>")).drop("_v", "_n")
+    Tokens are exploded and summed per (key, slot) in a compiled grouped
+    aggregation; only the final per-key assembly of ``dim`` slots is an array
+    function.  ``key`` must be unique in ``df``.
+    """
+    toks = df.select(key, F.explode_outer(tokens(F.lower(F.col(text_col)))).alias("_t"))
+    h = F.xxhash64(F.col("_t"), F.lit(HASH_SEED))
+    sign = F.when(F.shiftright(h, 32).bitwiseAND(F.lit(1)) == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
+    slots = (toks.where(F.col("_t").isNotNull())
+             .select(key, F.pmod(h, F.lit(dim)).cast("int").alias("_slot"), sign.alias("_sign"))
+             .groupBy(key, "_slot").agg(F.sum("_sign").alias("_v")))
+    per_key = slots.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_v"))).alias("_m"),
+                                     F.sqrt(F.sum(F.col("_v") * F.col("_v"))).alias("_n"))
+    keys = df.select(key)
+    joined = keys.join(per_key, key, "left")
+    zero = F.array_repeat(F.lit(0.0), dim).cast("array<float>")
+    vec = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
+                      lambda d: F.coalesce(F.col("_m")[d], F.lit(0.0)) / F.col("_n"))
+    return joined.select(key, F.when(F.col("_n") > 0, vec.cast("array<float>")).otherwise(zero).alias(out))
 
 
 Encoder = Callable[[np.ndarray], np.ndarray]
@@ -100,11 +109,7 @@ def style_scores(pairs: DataFrame, centroids: DataFrame, embeddings: DataFrame)
     """Cosine of each candidate (context, product) to its context centroid; 0 without vectors."""
     cents = centroids.select("context", "centroid")
     joined = (pairs.select("context", "product_code")
-              .join(F.broadcast(cents) if _small(cents) else cents, "context", "left")
+              .join(broadcast_if_small(cents, BROADCAST_CONTEXTS), "context", "left")
               .join(embeddings.select("product_code", "embedding"), "product_code", "left"))
     return joined.select("context", "product_code", cosine(F.col("centroid"), F.col("embedding")).alias("style_score"))
 
-
-def _small(df: DataFrame) -> bool:
-    """Whether the centroid table is small enough to broadcast (checked, not assumed)."""
-    return df.limit(BROADCAST_CONTEXTS + 1).count() <= BROADCAST_CONTEXTS

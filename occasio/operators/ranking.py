@@ -30,6 +30,16 @@ def top_k(df: DataFrame, partition: Sequence[str], order: Column, k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+# Lists hold at most k rows per context; up to this many rows are broadcast to
+# the (large) test side, so test rows are never shuffled by a hot context.
+BROADCAST_LIST_ROWS = 500_000
+
+
 def desc_score(col: str) -> Column:
     return F.desc(F.round(F.col(col), SCORE_DECIMALS))
 
@@ -79,7 +89,7 @@ def recommend_for_rows(rows: DataFrame, lists: DataFrame, row_key: str = "review
     The lists are at most ``k`` rows per context, so the join fans each row out
     to at most ``k`` rows; rows whose context has no list get none.
     """
-    kept = lists.where(F.col("n_users") > 0)
+    kept = broadcast_if_small(lists.where(F.col("n_users") > 0), BROADCAST_LIST_ROWS)
     return (rows.where(F.col("context").isNotNull()).select(row_key, "context")
             .join(kept, "context", "inner")
             .select(row_key, "rank", "product_code", "final_score", "cf_rating_score", "cf_fit_score", "style_score"))

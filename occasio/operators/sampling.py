@@ -76,8 +76,9 @@ def index_catalog(catalog: DataFrame, key: str = "product_code", seed: int = 42)
     return indexed, m
 
 
-# Catalogs up to this many rows are broadcast to the draw join; larger ones shuffle.
-BROADCAST_CATALOG_ROWS = 2_000_000
+# Catalogs up to this many rows (about 10 MB with labels) are broadcast to the
+# draw join; larger ones are joined with a shuffle on the uniform index.
+BROADCAST_CATALOG_ROWS = 100_000
 
 
 def assign_items(rows: DataFrame, catalog: DataFrame, row_key: str = "review_id", seed: int = 42,

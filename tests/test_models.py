@@ -24,8 +24,8 @@ def test_centroid_and_cosine_fixture(spark):
 
 
 def test_hashed_vectors_unit_norm(spark):
-    df = spark.createDataFrame([("Red lace gown",), ("",), (None,)], "t string")
-    rows = embeddings.hashed_vectors(df, "t", dim=16).collect()
+    df = spark.createDataFrame([(0, "Red lace gown",), (1, "",), (2, None,)], "k int, t string")
+    rows = sorted(embeddings.hashed_vectors(df, "t", dim=16, key="k").collect())
     assert math.isclose(sum(x * x for x in rows[0]["embedding"]), 1.0, rel_tol=1e-5)
     assert all(x == 0 for x in rows[1]["embedding"]) and all(x == 0 for x in rows[2]["embedding"])
 

@@ -107,3 +107,21 @@ def test_modal_value_ties(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), (None,), (None,)], "context string")
     r = scoring.modal_value(df, "context").first()
     assert (r["context"], r["n_rows"]) == ("a", 2)
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 5000, 5001])
+def test_exact_median_matches_numpy(spark, n):
+    import random
+    import statistics
+
+    from occasio.operators.transforms import exact_median, fit_mode
+    rnd = random.Random(n)
+    values = [float(rnd.randint(0, 3000)) for _ in range(n)] + [None, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    assert exact_median(df, "x").first()[0] == pytest.approx(statistics.median([v for v in values if v is not None]))
+    assert fit_mode(spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "m string"), "m").first()[0] == "a"
+
+
+def test_exact_median_empty(spark):
+    from occasio.operators.transforms import exact_median
+    assert exact_median(spark.createDataFrame([(None,)], "x double"), "x").first()[0] is None
