@@ -34,3 +34,24 @@ def harmonize_schema(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> Dat
         if found != canonical:
             renames[found] = canonical
     return df.withColumnsRenamed(renames)
+
+
+def arrange_columns(df: DataFrame, first: Sequence[str] = (), rename: Mapping[str, str] | None = None,
+                    drop: Sequence[str] = ()) -> DataFrame:
+    """Rename, drop, and move ``first`` columns to the front (others keep their order)."""
+    out = df.withColumnsRenamed(dict(rename or {})).drop(*drop)
+    lead = [c for c in first if c in out.columns]
+    return out.select(*lead, *[c for c in out.columns if c not in lead])
+
+
+def coerce_numeric(df: DataFrame, cols: Sequence[str], default: float | None = None, integer: bool = False) -> DataFrame:
+    """Parse columns as numbers: unparseable text and NaN become NULL, then ``default`` if given."""
+    from pyspark.sql import functions as F
+
+    for c in cols:
+        value = F.col(c).cast("string").try_cast("double")
+        value = F.when(~F.isnan(value), value)
+        if default is not None:
+            value = F.coalesce(value, F.lit(float(default)))
+        df = df.withColumn(c, value.try_cast("bigint") if integer else value)
+    return df

@@ -51,3 +51,14 @@ def test_matrix_round_trip(spark):
     assert sum(r["n_products"] for r in manifest.collect()) == 2
     back = matrix.read_matrix(spark, [r["path"] for r in manifest.collect()])
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in means.collect())
+
+
+def test_arrange_and_coerce(spark):
+    from occasio.operators.columns import arrange_columns, coerce_numeric
+    df = spark.createDataFrame([("1", "x", "a", "4.5"), ("2", "y", "b", "oops"), ("3", "z", "c", "NaN")],
+                               "item_id string, prod_name string, junk string, n string")
+    out = arrange_columns(df, first=["product_code", "prod_name"], rename={"item_id": "product_code"}, drop=["junk"])
+    assert out.columns == ["product_code", "prod_name", "n"]
+    got = [r[0] for r in coerce_numeric(out, ["n"], default=0.0).select("n").collect()]
+    assert got == [4.5, 0.0, 0.0]
+    assert [r[0] for r in coerce_numeric(out, ["n"]).select("n").collect()] == [4.5, None, None]
