@@ -84,11 +84,13 @@ def hybrid_recommend_and_evaluate(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def benchmark_rankers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weighted hybrid against the boosted ranker on the segmented pipeline, plus coverage.
+    """Weighted hybrid against the boosted rankers on the segmented pipeline, plus coverage.
 
     Train and test are the prepared, segmented interactions of both review
     sources; lists are top ten per context; metrics are Recall, MRR and
-    HitRate at ten over every test interaction.
+    HitRate at ten over every test interaction.  The nine-feature ranker is
+    compared with the hybrid (percent change and winner); the four-feature
+    ranker is reported alongside.
     """
     from occasio.plans.pipeline import segment_users
     from occasio.plans.style import segmented_style
@@ -110,6 +112,12 @@ def benchmark_rankers(spark: SparkSession, base_dir: str) -> DataFrame:
     boosted_lists = ranking.top_k(preds, ["context"], ranking.desc_score("predicted_rating"), 10)
     boosted = evaluation.ranking_metrics(test, boosted_lists)
 
+    # The four-feature ranker (smoothed scores, users, style) with its own preset.
+    model4 = ranker.train(marked, ranker.FOUR_FEATURE_PRESET, ranker.BASE_FEATURES)
+    preds4 = ranker.predict(model4, serving, ranker.BASE_FEATURES).withColumnRenamed("prediction", "predicted_rating")
+    boosted4 = evaluation.ranking_metrics(
+        test, ranking.top_k(preds4, ["context"], ranking.desc_score("predicted_rating"), 10))
+
     compared = evaluation.compare_metrics(boosted, hybrid)
     overlap = (evaluation.key_overlap(train, test, "product_code", "product")
                .unionByName(evaluation.key_overlap(train, test, "context", "context")))
@@ -117,6 +125,7 @@ def benchmark_rankers(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         _metric_rows(hybrid, "hybrid", ["recall", "mrr", "hit_rate", "n_rows"]),
         _metric_rows(boosted, "boosted", ["recall", "mrr", "hit_rate", "n_rows"]),
+        _metric_rows(boosted4, "boosted_four_features", ["recall", "mrr", "hit_rate", "n_rows"]),
         _metric_rows(fit_quality, "boosted_validation", ["rmse", "r2", "n_rows"]),
         compared.select(F.lit("pct_change").alias("section"), "metric", F.col("pct_change").alias("value")),
         compared.select(F.concat(F.lit("winner:"), F.col("verdict")).alias("section"), F.lit("mean_pct_change_rule").alias("metric"),

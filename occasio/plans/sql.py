@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference queries (DuckDB dialect).
+"""Shared SQL fragments: each job's definition restated in DuckDB SQL.
 
 The queries run over views named after the input tables.  They restate each
 job's definition declaratively and serve as independent checks of the
