@@ -12,7 +12,7 @@ from occasio.operators.sampling import assign_folds, split_validation
 from occasio.operators.views import one_per_review, rated_with_context
 from occasio.plans.analytics import context_scores, train_means
 from occasio.plans.common import rental, reviews, write_table
-from occasio.session import fresh_dir, shared_dir
+from occasio.session import fresh_dir
 from occasio.sources import matrix
 
 SEED = 42
@@ -105,7 +105,7 @@ def benchmark_rankers(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = ranker.training_features(train, scores, style, train)
     marked = write_table(spark, split_validation(feats, "review_id", 0.2, SEED), "benchmark_features")
     model = ranker.train(marked, ranker.NINE_FEATURE_PRESET)
-    model.write().overwrite().save(shared_dir(spark, "models", "benchmark_ranker"))
+    model.write().save(fresh_dir(spark, "models", "benchmark_ranker"))
     fit_quality = evaluation.regression_metrics(ranker.predict(model, marked.where(F.col("is_validation"))))
     serving = ranker.serving_features(pairs, scores, style, train)
     preds = ranker.predict(model, serving).withColumnRenamed("prediction", "predicted_rating")
