@@ -88,3 +88,16 @@ def stage_table(spark: SparkSession, base_dir: str, name: str, build: Callable[[
         build().write.parquet(path)
         _STAGES[key] = path
     return spark.read.parquet(path)
+
+
+def stage_model(spark: SparkSession, base_dir: str, name: str, fit: Callable[[], object], loader: Callable[[str], object]):
+    """Fit and save a model once per session and input state; later calls load the saved model."""
+    key = (spark.sparkContext.applicationId, "model:" + name, base_dir, _input_signature(spark, base_dir))
+    path = _STAGES.get(key)
+    if path is not None and path_exists(spark, path):
+        return loader(path)
+    model = fit()
+    path = fresh_dir(spark, "models", name)
+    model.write().save(path)
+    _STAGES[key] = path
+    return model
