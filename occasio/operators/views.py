@@ -21,13 +21,28 @@ def one_per_review(df: DataFrame, key: str = "review_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+# The short columns the review view carries: every scoring, ranking and
+# evaluation job works from these.
+VIEW_COLUMNS = ("review_id", "user_id", "item_id", "rating", "rented_for", "body_type", "fit", "height", "review_date")
+
+
+def distinct_reviews(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per review id over the given columns, as a hash aggregation.
+
+    Re-sent rows are exact copies, so the distinct rows of any column subset
+    that includes ``review_id`` are one per review.  Hashing a few short
+    columns avoids the sort that a keep-one-row aggregate over strings needs.
+    """
+    return df.select(*columns).distinct()
+
+
 def review_view(rental: DataFrame) -> DataFrame:
     """Rental reviews, one per review id, with ``product_code`` and ``context``.
 
     ``context`` is the stand-in segment key ``<body type>_<occasion>``, NULL
     when either is missing.
     """
-    return (one_per_review(rental)
+    return (distinct_reviews(rental, VIEW_COLUMNS)
             .withColumn("product_code", F.col("item_id"))
             .withColumn("context", context_key(F.col("body_type"), F.col("rented_for")))
             .withColumn("fit_score", fit_score(F.col("fit"))))

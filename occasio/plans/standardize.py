@@ -14,7 +14,7 @@ from occasio.functions import measures as M
 from occasio.functions.text import WORD_CHAR, clean_review_text as clean_text_expr
 from occasio.functions.measures import WHITESPACE
 from occasio.operators import catalog, transforms
-from occasio.operators.views import one_per_review
+from occasio.operators.views import distinct_reviews, one_per_review
 from occasio.plans.common import fit_source, rental, write_table
 from occasio.plans.sql import HEIGHT_CM, HEIGHT_PARTS, fill, trim_ws
 from occasio.sources.tables import read_table
@@ -22,8 +22,8 @@ from occasio.sources.tables import read_table
 
 def both_sources(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     """Rental and second-source reviews, one row per review id, tagged by source."""
-    r = one_per_review(rental(spark, base_dir)).select(F.lit("rental").alias("source"), "review_id", *cols)
-    f = one_per_review(fit_source(spark, base_dir)).select(F.lit("fit").alias("source"), "review_id", *cols)
+    r = distinct_reviews(rental(spark, base_dir), ("review_id", *cols)).select(F.lit("rental").alias("source"), "review_id", *cols)
+    f = distinct_reviews(fit_source(spark, base_dir), ("review_id", *cols)).select(F.lit("fit").alias("source"), "review_id", *cols)
     return r.unionByName(f)
 
 
@@ -52,9 +52,10 @@ SELECT source, review_id, height, {fill(HEIGHT_CM, p='hp')} AS height_cm FROM h
 
 def standardize_weight(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental weights in kilograms; skipped (no rows) for a source without weights."""
-    df = one_per_review(rental(spark, base_dir))
+    df = rental(spark, base_dir)
     if "weight" not in df.columns:
         return df.sparkSession.createDataFrame([], "review_id bigint, weight string, weight_kg double")
+    df = distinct_reviews(df, ("review_id", "weight"))
     return df.select("review_id", "weight", M.weight_kg(F.col("weight")).alias("weight_kg"))
 
 
@@ -69,7 +70,7 @@ SELECT review_id, weight, {fill(WEIGHT_KG, w='weight')} AS weight_kg FROM r
 
 def split_bust_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental bust sizes split into band and cup."""
-    df = one_per_review(rental(spark, base_dir))
+    df = distinct_reviews(rental(spark, base_dir), ("review_id", "bust_size"))
     return df.select("review_id", "bust_size", M.bust_band(F.col("bust_size")).alias("bra_size"),
                      M.bust_cup(F.col("bust_size")).alias("cup_size"))
 
@@ -87,7 +88,7 @@ SELECT review_id, bust_size, {fill(BUST_BAND, b='bust_size')} AS bra_size, {fill
 
 def clean_band_cup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Second-source band and cup in the text form of split rental bust sizes."""
-    df = one_per_review(fit_source(spark, base_dir))
+    df = distinct_reviews(fit_source(spark, base_dir), ("review_id", "bra_size", "cup_size"))
     return df.select("review_id", F.col("bra_size").alias("bra_size_raw"), F.col("cup_size").alias("cup_size_raw"),
                      M.band_text(F.col("bra_size")).alias("bra_size"), M.cup_text(F.col("cup_size")).alias("cup_size"))
 
@@ -119,7 +120,7 @@ SELECT source, review_id, size, {fill(SIZE_NUMERIC, s='size')} AS size_numeric F
 
 def rescale_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Second-source star quality on the 0-10 rating scale."""
-    df = one_per_review(fit_source(spark, base_dir))
+    df = distinct_reviews(fit_source(spark, base_dir), ("review_id", "quality"))
     return df.select("review_id", "quality", M.rescale_quality(F.col("quality")).alias("rating"))
 
 
@@ -131,7 +132,7 @@ SELECT review_id, quality, CASE WHEN quality IS NOT NULL AND NOT isnan(quality)
 
 def encode_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental fit feedback as +1, -1 or 0."""
-    df = one_per_review(rental(spark, base_dir))
+    df = distinct_reviews(rental(spark, base_dir), ("review_id", "fit"))
     return df.select("review_id", "fit", M.fit_score(F.col("fit")).alias("fit_score"))
 
 
@@ -190,7 +191,7 @@ SELECT * FROM imp
 
 def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing body type filled with the most frequent one (smallest on a tie)."""
-    df = one_per_review(rental(spark, base_dir)).select("review_id", "body_type")
+    df = distinct_reviews(rental(spark, base_dir), ("review_id", "body_type"))
     mode = transforms.fit_mode(df, "body_type")
     return df.withColumn("body_type_filled", transforms.fill_with("body_type", mode))
 
