@@ -125,3 +125,20 @@ def test_exact_median_matches_numpy(spark, n):
 def test_exact_median_empty(spark):
     from occasio.operators.transforms import exact_median
     assert exact_median(spark.createDataFrame([(None,)], "x double"), "x").first()[0] is None
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from occasio.operators.views import rated_with_context, review_view, split_by_date
+
+    raw = spark.read.parquet(f"{sf0001}/rental_reviews.parquet")
+
+    def run(df):
+        view = review_view(df)
+        train, test = split_by_date(view)
+        scores = scoring.bayesian_scores(rated_with_context(train))
+        lists = ranking.top_rated(scores, 10)
+        metrics = evaluation.ranking_metrics(test, lists).first()
+        ranked = sorted((r["context"], r["rank"], r["product_code"]) for r in lists.collect())
+        return ranked, (round(metrics["recall"], 12), round(metrics["mrr"], 12), metrics["n_rows"])
+
+    assert run(raw) == run(raw.repartition(7)) == run(raw.coalesce(1))
