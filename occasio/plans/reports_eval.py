@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from occasio.operators import evaluation, ranker, ranking, scoring, sentiment
 from occasio.operators.sampling import assign_folds, split_validation
-from occasio.operators.views import one_per_review, rated_with_context
+from occasio.operators.views import one_per_review, rated_with_context, split_by_date
 from occasio.plans.analytics import context_scores, train_means
 from occasio.plans.common import rental, reviews, write_table
 from occasio.session import fresh_dir
@@ -57,9 +57,7 @@ def matrix_to_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_mean_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-fold RMSE on train, holdout RMSE, and top-3 precision, recall and F1 on test."""
-    view = reviews(spark, base_dir)
-    train = view.where(F.col("review_date") < F.lit("2017-01-01 00:00:00").cast("timestamp_ntz"))
-    test = view.where(~F.coalesce(F.col("review_date") < F.lit("2017-01-01 00:00:00").cast("timestamp_ntz"), F.lit(False)))
+    train, test = split_by_date(reviews(spark, base_dir))
     folded = assign_folds(rated_with_context(train).select("review_id", "context", "product_code", "rating"), "review_id", 5, SEED)
     kfold = evaluation.kfold_rmse(folded, 5, 101).where(F.col("fold") == -1)
     means = train_means(train)
@@ -75,10 +73,7 @@ def evaluate_mean_recommender(spark: SparkSession, base_dir: str) -> DataFrame:
 def hybrid_recommend_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hybrid top-ten lists from train, scored on every test review: Recall, MRR, HitRate@10."""
     from occasio.plans.style import review_view_style
-    view = reviews(spark, base_dir)
-    cutoff = F.lit("2017-01-01 00:00:00").cast("timestamp_ntz")
-    train = view.where(F.col("review_date") < cutoff)
-    test = view.where(~F.coalesce(F.col("review_date") < cutoff, F.lit(False)))
+    train, test = split_by_date(reviews(spark, base_dir))
     lists = ranking.recommend_hybrid(context_scores(train), review_view_style(spark, base_dir, train), 10)
     return evaluation.ranking_metrics(test, lists)
 
