@@ -25,7 +25,7 @@ SETTLED = (r"\u0000-\u052F\u2010-\u2027\u2030-\u205E\u20A0-\u20BF\u2190-\u23FF\u
 UNSETTLED = regex.compile(f"[^{SETTLED}]")
 
 #: Encoded pieces kept in a worker's memory, and characters of new text looked at together.
-CACHED_PIECES, TEXT_AT_ONCE = 400_000, 4_000_000
+CACHED_PIECES, TEXT_AT_ONCE = 250_000, 1_000_000
 
 
 class Vocabulary:
