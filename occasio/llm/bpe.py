@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from occasio.llm.common import table
+from occasio.llm.common import columns, table
 
 #: How byte-level vocabularies cut a text into pieces; no token spans two.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -165,11 +165,11 @@ def encode_texts(texts: Iterable[str | None], vocab: Vocabulary) -> list[bytes]:
     return [b"".join(map(cache.__getitem__, pieces)) for pieces in parts]
 
 
-def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode the whole ``text`` of every row.
 
     Returns ``doc_id``, ``n_tokens`` and ``ids`` (binary: little-endian
-    unsigned 32-bit integers).  Null and empty texts have no tokens.  A
+    unsigned 32-bit integers), and the columns named in ``keep``.  Null and empty texts have no tokens.  A
     special token's own string in a text becomes that token.  Rows stay in
     their partitions; nothing is shuffled.  ``vocabulary_file`` must be
     readable on every executor.
@@ -181,9 +181,10 @@ def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             length = batch["text"].str.len().fillna(0).cumsum()
             for _, part in batch.groupby((length // TEXT_AT_ONCE).astype("int64"), sort=False):
                 ids = encode_texts(part["text"], vocab)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+                yield part.drop(columns="text").assign(n_tokens=[len(x) // 4 for x in ids], ids=ids)
 
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary")
+    kept = docs.select("doc_id", *keep)
+    return docs.select("doc_id", *keep, "text").mapInPandas(run, f"{columns(kept)}, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -198,7 +199,7 @@ def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
             yield batch.assign(text=[b"".join(map(token, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
                                      for ids in batch["ids"]])
 
-    return encoded.mapInPandas(run, encoded.schema.simpleString()[len("struct<"):-1].replace(":", " ") + ", text string")
+    return encoded.mapInPandas(run, f"{columns(encoded)}, text string")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

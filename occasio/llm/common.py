@@ -26,6 +26,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def columns(df: DataFrame) -> str:
+    """The names and types of ``df``, as a schema in words."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
 def lower_bytes(text: str | None) -> bytes:
     """UTF-8 bytes with A-Z lower-cased; null counts as empty."""
     return (text or "").encode("utf-8", "replace").lower()

@@ -27,7 +27,7 @@ from occasio.llm.common import lower_bytes, staged, table, word_chunks
 #: Bytes of context.
 DEPTH = 5
 #: Bytes of text in a block, and those whose grams are sorted at once.
-BLOCK_BYTES, BYTES_AT_ONCE = 48_000_000, 4_000_000
+BLOCK_BYTES, BYTES_AT_ONCE = 64_000_000, 4_000_000
 LOG_HALF = np.log(0.5)
 
 
@@ -65,7 +65,6 @@ class BlockTerms:
 
     def __init__(self, block: int):
         self.block, self.bytes = block, 0
-        self.waiting: tuple[list[np.ndarray], int] = ([], 0)
         self.keys, self.counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         self.words = (Counter(), Counter())
 
@@ -88,7 +87,7 @@ class BlockTerms:
 
     def rows(self) -> Iterator[pd.DataFrame]:
         self._merge()
-        trained, other = self.words
+        other, trained = self.words
         known = np.fromiter(map(word_key, trained), np.int64, len(trained))
         unseen = np.fromiter((word_key(w) for w in other if w not in trained), np.int64)
         for keys, counts in ((self.keys[0], self.counts[0]), (known, np.fromiter(trained.values(), np.int64, len(trained))),
@@ -126,75 +125,192 @@ def _estimates(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series from x + 8 on, brought back to x."""
-    shift = np.prod([x + i for i in range(8)], axis=0)
+    shift = sum(np.log(x + i) for i in range(8))
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - np.log(shift)
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - shift
 
 
 class Level:
-    """Binary decisions in all contexts of one depth, with their counts."""
+    """The binary decisions in all contexts of ``depth`` bytes that a set of grams has, with their counts."""
 
-    def __init__(self, symbols: np.ndarray, counts: np.ndarray, depth: int):
-        # symbols: context of ``depth`` bytes, then the byte
+    def __init__(self, own: np.ndarray, counts: np.ndarray, depth: int):
+        self.depth = depth
+        symbols = self.symbols(own)
         self.keys, self.counts = _count([symbols], [counts])
+        self.row = np.searchsorted(self.keys, symbols)
         context, byte = self.keys >> 8, self.keys & 255
-        self.nodes, self.of, self.bits = [], [], []
+        self.decisions, self.of, self.bits, self.zeros, self.ones = [], [], [], [], []
         for bit in range(8):
-            # A decision is known by the context and the bits before it, with a leading one.
-            decision = context << 8 | (1 << bit | byte >> (8 - bit))
-            starts = np.nonzero(np.diff(decision, prepend=-1))[0]
-            self.nodes.append(decision[starts])
-            self.of.append(np.cumsum(np.diff(decision, prepend=-1) != 0) - 1)
-            self.bits.append(byte >> (7 - bit) & 1)
-        ones = [np.bincount(o, self.counts * b, len(n)) for o, b, n in zip(self.of, self.bits, self.nodes)]
-        total = [np.bincount(o, self.counts, len(n)) for o, n in zip(self.of, self.nodes)]
-        self.ones, self.zeros = ones, [t - o for t, o in zip(total, ones)]
-        self.estimate = [_estimates(z, o) for z, o in zip(self.zeros, self.ones)]
-
-
-def _weigh(levels: list[Level], deepest: bool = True, below: list[np.ndarray] | None = None) -> list[list[np.ndarray]]:
-    """Log weighted probability of every decision, from the deepest level up.
-
-    ``below`` has, for the last level, the summed log probabilities of the
-    contexts that are one byte longer, if they are held elsewhere.
+            # A decision is known by its context and the bits before it, behind a leading one.
+            decision, of = np.unique(context << 8 | 1 << bit | byte >> (8 - bit), return_inverse=True)
+            bits = byte >> (7 - bit) & 1
+            ones, total = (np.bincount(of, w, len(decision)) for w in (self.counts * bits, self.counts))
+            for into, x in ((self.decisions, decision), (self.of, of), (self.bits, bits), (self.ones, ones), (self.zeros, total - ones)):
+                into.append(x)
+        self.estimates = [_estimates(z, o) for z, o in zip(self.zeros, self.ones)]
+        self.weighted = self.estimates
+
+    def symbols(self, own: np.ndarray) -> np.ndarray:
+        """The byte of each gram behind the nearest ``depth`` bytes of its context."""
+        return own >> 8 * (DEPTH + 1 - self.depth) << 8 | own & 255
+
+    def weigh(self, longer: list[np.ndarray]) -> None:
+        """Weigh this depth's estimates, one half, against the product of those of longer contexts."""
+        self.weighted = [np.logaddexp(LOG_HALF + e, LOG_HALF + w) for e, w in zip(self.estimates, longer)]
+
+    def summed(self, shorter: Level) -> list[np.ndarray]:
+        """The weighted log probabilities, summed for each decision of the level one byte shorter."""
+        return [np.bincount(np.searchsorted(of, (own >> 16 << 8) | own & 255), w, len(of))
+                for own, of, w in zip(self.decisions, shorter.decisions, self.weighted)]
+
+    def shares(self, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each gram: the probability of its bit by this depth alone, and this depth's share in the mixture."""
+        of = self.of[bit][self.row]
+        count = np.where(self.bits[bit][self.row] == 1, self.ones[bit][of], self.zeros[bit][of])
+        share = np.exp(np.minimum(0, LOG_HALF + self.estimates[bit][of] - self.weighted[bit][of]))
+        return (count + 0.5) / (self.ones[bit][of] + self.zeros[bit][of] + 1), share if self.depth < DEPTH else np.ones(len(of))
+
+
+def _weighted_levels(own: np.ndarray, counts: np.ndarray, shallowest: int) -> list[Level]:
+    """Levels from ``shallowest`` to ``DEPTH``, weighted from the deepest up."""
+    levels = [Level(own, counts, depth) for depth in range(shallowest, DEPTH + 1)]
+    for level, longer in zip(levels[-2::-1], levels[:0:-1]):
+        level.weigh(longer.summed(level))
+    return levels
+
+
+def _mixture(levels: list[Level]) -> np.ndarray:
+    """Log probability of each gram's byte: the product of its eight decisions, each mixed over all levels."""
+    total = 0.0
+    for bit in range(8):
+        mixed, left = 0.0, 1.0
+        for level in levels:
+            p, share = level.shares(bit)
+            mixed, left = mixed + left * share * p, left * (1 - share)
+        total = total + np.log(mixed)
+    return total
+
+
+#: Contexts of so many bytes are held together in one group; shorter ones are few, and known to every group.
+SPLIT = 2
+
+
+def code_lengths(counted: DataFrame) -> DataFrame:
+    """Natural log probability (``value``) of the byte of each gram in ``counted`` (``term``, ``n``).
+
+    Grams with the same two bytes before them make one group.  Depths zero
+    and one span groups: there are at most 65,536 pairs of a byte and the one
+    before it, whose counts every task can hold, and whose weights need one
+    sum per group from the levels below.
     """
-    out: list[list[np.ndarray]] = []
-    for level in reversed(levels):
-        if not out and deepest:
-            out.append(level.estimate)
-            continue
-        longer = below if not out else _sum_longer(level, levels[len(levels) - len(out)], out[-1])
-        out.append([np.logaddexp(LOG_HALF + e, LOG_HALF + w) for e, w in zip(level.estimate, longer)])
-    return out[::-1]
-
-
-def _sum_longer(level: Level, longer: Level, weighted: list[np.ndarray]) -> list[np.ndarray]:
-    """For each decision of ``level``, the sum over its contexts that are one byte longer."""
-    sums = []
-    for nodes, own, values in zip(level.nodes, longer.nodes, weighted):
-        shorter = (own >> 16 << 8) | (own & 255)
-        sums.append(np.bincount(np.searchsorted(nodes, shorter), values, len(nodes)))
-    return sums
-
-
-def _mix(levels: list[Level], weighted: list[list[np.ndarray]], longer: list[list[np.ndarray]], grams_: np.ndarray,
-         deepest: bool, bits: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Add the levels' estimates to the mixture for the eight decisions of each gram.
-
-    ``bits`` holds for each decision the probability gathered so far and the
-    weight that is left for deeper contexts.
+    group = F.shiftright("term", 8 * (DEPTH + 1 - SPLIT)).alias("context")
+    grouped = counted.select(group, "term", "n")
+
+    pairs = counted.groupBy(F.shiftright("term", 8 * DEPTH).alias("before"), F.col("term").bitwiseAND(255).alias("byte")).agg(
+        F.sum("n").alias("n")).toPandas()
+
+    def below(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("term")
+        level = _weighted_levels(frame["term"].to_numpy(), frame["n"].to_numpy(), SPLIT)[0]
+        return pd.DataFrame({"decision": np.concatenate([(d >> 16 << 8) | d & 255 for d in level.decisions]),
+                             "w": np.concatenate(level.weighted)})
+
+    sums = grouped.groupBy("context").applyInPandas(below, "decision long, w double").groupBy("decision").agg(
+        F.sum("w").alias("w")).toPandas().sort_values("decision")
+    short = pairs["before"].to_numpy(np.int64) << 8 * DEPTH | pairs["byte"].to_numpy(np.int64)
+    top = [Level(short, pairs["n"].to_numpy(np.int64), depth) for depth in range(SPLIT)]
+    known, values = sums["decision"].to_numpy(np.int64), sums["w"].to_numpy()
+    top[1].weigh([values[np.searchsorted(known, d)] for d in top[1].decisions])
+    top[0].weigh(top[1].summed(top[0]))
+    order = np.argsort(short)
+    table_ = short[order], [[x[order] for x in level.shares(bit)] for level in top for bit in range(8)]
+
+    def mix(frame: pd.DataFrame) -> pd.DataFrame:
+        own = frame["term"].to_numpy()
+        levels = _weighted_levels(own, frame["n"].to_numpy(), SPLIT)
+        keys, shares = table_
+        row = np.searchsorted(keys, own >> 8 * DEPTH << 8 * DEPTH | own & 255)
+        upper = [_Known([(p[row], s[row]) for p, s in shares[8 * i:8 * i + 8]]) for i in range(SPLIT)]
+        return pd.DataFrame({"term": own, "value": _mixture([*upper, *levels])})
+
+    return grouped.groupBy("context").applyInPandas(mix, "term long, value double")
+
+
+class _Known:
+    """A level whose shares were computed before."""
+
+    def __init__(self, values: list[tuple[np.ndarray, np.ndarray]]):
+        self.values = values
+
+    def shares(self, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.values[bit]
+
+
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, n_bytes long"
+
+
+def _score_block(texts: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+    """Score the texts of a block with the values of the block's own terms."""
+    order = np.argsort(terms["term"].to_numpy())
+    keys, values = terms["term"].to_numpy()[order], terms["value"].to_numpy()[order]
+    at = np.searchsorted(keys, 0)
+    words, of_words, keys, values = keys[:at], values[:at], keys[at:], values[at:]
+    cache: dict[bytes, float] = {}
+    rows = []
+    for doc_id, text, training in zip(texts["doc_id"], texts["text"], texts["training"]):
+        data, base, n, known, score = lower_bytes(text), 0.0, 0, 0, 0.0
+        for part in word_chunks(data):
+            new = [w for w in set(part) if w not in cache]
+            found = np.searchsorted(words, np.fromiter(map(word_key, new), np.int64, len(new)))
+            cache.update(zip(new, of_words[found].tolist()))
+            counts = np.fromiter(map(cache.__getitem__, part), np.float64, len(part))
+            base, n, known = base + np.log10(counts + 1).sum(), n + len(part), known + int((counts > 0).sum())
+        for start in range(0, len(data) + 1, BYTES_AT_ONCE):
+            score += values[np.searchsorted(keys, _slice_grams(data, start))].sum()
+        rows.append((doc_id, not training, n, known, base, score / np.log(10), len(data)))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in SCORED.split(", ")]).astype({"doc_id": "Int64"})
+
+
+def score_texts(docs: DataFrame, training: Column, block: Column | None = None) -> DataFrame:
+    """Score every text of ``docs`` (``doc_id``, ``text``) by a model of those where ``training`` is true.
+
+    A-Z are lower-cased.  Returns one row a row of ``docs``: ``doc_id``,
+    ``held_out``, ``n_tokens`` (words, and one end), ``n_known`` (tokens that
+    training texts have), ``train_tokens``, ``base_score`` (log10 probability
+    by single words, one added to each count), ``score`` (log10 probability by
+    the model, the end included) and ``bits_per_byte``.  Null texts are
+    empty; an empty text is its end.  Without training texts all bytes are
+    equally likely.  Repeated rows are scored, and counted, each time.
+
+    ``block`` deals the rows into blocks; rows that are stored together
+    should share one.  Without it, a hash of the id deals them.
     """
-    depth = DEPTH
-    for i, level in enumerate(levels):
-        own = level.depth
-        symbols = (grams_ >> 8 * (depth + 1 - own) << 8) | (grams_ & 255)
-        row = np.searchsorted(level.keys, symbols)
-        for bit in range(8):
-            node = level.of[bit][row]
-            ones, zeros = level.ones[bit][node], level.zeros[bit][node]
-            p = (np.where(level.bits[bit][row] == 1, ones, zeros) + 0.5) / (ones + zeros + 1)
-            gathered, left = bits[bit]
-            stay = 1.0 if deepest and i == len(levels) - 1 else np.exp(np.minimum(
-                0, LOG_HALF + level.estimate[bit][node] - weighted[i][bit][node]))
-            bits[bit] = (gathered + left * stay * p, left * (1 - stay))
-    return bits
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"),
+                       *([block.alias("block")] if block is not None else []))
+    if block is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)))
+    own = staged(docs.select("block", "text", "training").mapInPandas(_block_terms, "block long, term long, n long"), "block_terms")
+    counted = staged(own.groupBy("term").agg(F.sum("n").alias("n")), "term_counts")
+    texts = docs.agg(F.count_if("training")).first()[0]
+    seen = counted.where("term < 0 and n > 0").agg(F.sum("n"), F.count("*")).first()
+    total, distinct = (seen[0] or 0) + texts, seen[1] + (texts > 0)
+    values = staged(counted.where("term < 0").select("term", F.col("n").cast("double").alias("value")).union(
+        code_lengths(counted.where("term >= 0"))), "term_values")
+    delivered = own.select("block", "term").join(values, "term")
+    scored = docs.groupBy("block").cogroup(delivered.groupBy("block")).applyInPandas(_score_block, SCORED)
+    tokens = F.col("n_tokens") + 1
+    return scored.select(
+        "doc_id", "held_out", tokens.alias("n_tokens"), (F.col("n_known") + int(texts > 0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + float(np.log10(texts + 1)) - tokens * float(np.log10(total + distinct + 1))).alias("base_score"), "score",
+        (-F.col("score") * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents; a seventh is held out and not learned from."""
+    docs = table(spark, base_dir, "documents")
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    rows_a_block = max(1, int(BLOCK_BYTES * rows / max(size or 0, 1)))
+    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows_a_block))
+    return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2, block)
