@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -247,19 +248,28 @@ class _Known:
 
 
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, n_bytes long"
+SCORED_TYPES = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
 
 
-def _score_block(texts: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+#: Words whose counts a task remembers while it scores a block.
+CACHED_WORDS = 200_000
+
+
+def _score_block(texts: pa.Table, terms: pa.Table) -> pa.Table:
     """Score the texts of a block with the values of the block's own terms."""
-    order = np.argsort(terms["term"].to_numpy())
-    keys, values = terms["term"].to_numpy()[order], terms["value"].to_numpy()[order]
+    keys = terms["term"].to_numpy()
+    order = np.argsort(keys)
+    keys, values = keys[order], terms["value"].to_numpy()[order]
     at = np.searchsorted(keys, 0)
     words, of_words, keys, values = keys[:at], values[:at], keys[at:], values[at:]
+    del order, terms
     cache: dict[bytes, float] = {}
     rows = []
     for doc_id, text, training in zip(texts["doc_id"], texts["text"], texts["training"]):
-        data, base, n, known, score = lower_bytes(text), 0.0, 0, 0, 0.0
+        data, base, n, known, score = lower_bytes(text.as_py()), 0.0, 0, 0, 0.0
         for part in word_chunks(data):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
             new = [w for w in set(part) if w not in cache]
             found = np.searchsorted(words, np.fromiter(map(word_key, new), np.int64, len(new)))
             cache.update(zip(new, of_words[found].tolist()))
@@ -267,8 +277,9 @@ def _score_block(texts: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
             base, n, known = base + np.log10(counts + 1).sum(), n + len(part), known + int((counts > 0).sum())
         for start in range(0, len(data) + 1, BYTES_AT_ONCE):
             score += values[np.searchsorted(keys, _slice_grams(data, start))].sum()
-        rows.append((doc_id, not training, n, known, base, score / np.log(10), len(data)))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in SCORED.split(", ")]).astype({"doc_id": "Int64"})
+        rows.append((doc_id.as_py(), not training.as_py(), n, known, float(base), float(score / np.log(10)), len(data)))
+    return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 7, SCORED_TYPES)],
+                                [c.split()[0] for c in SCORED.split(", ")])
 
 
 def score_texts(docs: DataFrame, training: Column, block: Column | None = None) -> DataFrame:
@@ -298,7 +309,7 @@ def score_texts(docs: DataFrame, training: Column, block: Column | None = None)
     values = staged(counted.where("term < 0").select("term", F.col("n").cast("double").alias("value")).union(
         code_lengths(counted.where("term >= 0"))), "term_values")
     delivered = own.select("block", "term").join(values, "term")
-    scored = docs.groupBy("block").cogroup(delivered.groupBy("block")).applyInPandas(_score_block, SCORED)
+    scored = docs.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(_score_block, SCORED)
     tokens = F.col("n_tokens") + 1
     return scored.select(
         "doc_id", "held_out", tokens.alias("n_tokens"), (F.col("n_known") + int(texts > 0)).alias("n_known"),
