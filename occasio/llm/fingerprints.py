@@ -11,7 +11,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from xxhash import xxh32_intdigest, xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from occasio.llm.common import lower_bytes, staged, table, word_chunks
 
@@ -118,6 +120,13 @@ RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,
           "near_edited double, near_next double, edge string")
 
 
+@pandas_udf("binary")
+def packed(text: pd.Series) -> pd.Series:
+    """Compressed texts; they halve what a shuffle of whole texts moves."""
+    pack = ZstdCompressor(level=3).compress
+    return text.map(lambda t: pack((t or "").encode("utf-8", "replace")))
+
+
 def _compared(doc_id: int, text: str, own: str, following: str, other: str, band: np.ndarray) -> tuple:
     changed = edited(text, following)
     print_ = own if changed == text else fingerprint(changed, band)
@@ -129,7 +138,7 @@ def compare_with_next(docs: DataFrame, band: np.ndarray) -> DataFrame:
     """Fingerprint each document, an edited version of it and the next document, and compare them.
 
     The next document follows by ``doc_id``; after the last comes the first.
-    Repeated ids follow each other in the order of their texts, null ids come
+    Repeated ids follow each other in a fixed order of their texts, null ids come
     first, and null texts are empty.  A single document follows itself.
 
     Documents are sorted in ranges of ids.  Each task compares its rows, and
@@ -138,10 +147,11 @@ def compare_with_next(docs: DataFrame, band: np.ndarray) -> DataFrame:
     columns = [c.split()[0] for c in RESULT.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
+        last, unpack = None, ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, data in zip(batch["doc_id"], batch["data"]):
+                text = unpack(bytes(data)).decode()
                 now = (None if pd.isna(doc_id) else int(doc_id), text, fingerprint(text, band))
                 if last is None:
                     rows.append((now[0], None, None, text, None, None, None, "first"))
@@ -159,8 +169,8 @@ def compare_with_next(docs: DataFrame, band: np.ndarray) -> DataFrame:
                     for i, text, other in zip(batch["doc_id"], batch["text"], batch["following"])]
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64", "n_chars": "Int64"})
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    done = staged(ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInPandas(run, RESULT)
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), packed("text").alias("data"))
+    done = staged(ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data").mapInPandas(run, RESULT)
                   .withColumn("task", F.spark_partition_id()), "compared")
     # Two rows a task: the first text of a task follows the last of the one before.
     order = Window.orderBy("task", "edge")
