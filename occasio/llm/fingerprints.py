@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from xxhash import xxh32_intdigest, xxh64_intdigest
@@ -120,11 +120,15 @@ RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,
           "near_edited double, near_next double, edge string")
 
 
-@pandas_udf("binary")
-def packed(text: pd.Series) -> pd.Series:
-    """Compressed texts; they halve what a shuffle of whole texts moves."""
-    pack = ZstdCompressor(level=3).compress
-    return text.map(lambda t: pack((t or "").encode("utf-8", "replace")))
+def packed(text: Column) -> Column:
+    """Compressed texts, null as empty; a shuffle moves about half as much."""
+
+    @pandas_udf("binary")
+    def run(texts: pd.Series) -> pd.Series:
+        pack = ZstdCompressor(level=3).compress
+        return texts.map(lambda t: pack((t or "").encode("utf-8", "replace")))
+
+    return run(text)
 
 
 def _compared(doc_id: int, text: str, own: str, following: str, other: str, band: np.ndarray) -> tuple:
@@ -169,7 +173,7 @@ def compare_with_next(docs: DataFrame, band: np.ndarray) -> DataFrame:
                     for i, text, other in zip(batch["doc_id"], batch["text"], batch["following"])]
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64", "n_chars": "Int64"})
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), packed("text").alias("data"))
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), packed(F.col("text")).alias("data"))
     done = staged(ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data").mapInPandas(run, RESULT)
                   .withColumn("task", F.spark_partition_id()), "compared")
     # Two rows a task: the first text of a task follows the last of the one before.

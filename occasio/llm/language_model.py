@@ -28,7 +28,7 @@ from occasio.llm.common import lower_bytes, staged, table, word_chunks
 #: Bytes of context.
 DEPTH = 5
 #: Bytes of text in a block, and those whose grams are sorted at once.
-BLOCK_BYTES, BYTES_AT_ONCE = 64_000_000, 4_000_000
+BLOCK_BYTES, BYTES_AT_ONCE = 64_000_000, 1_000_000
 LOG_HALF = np.log(0.5)
 
 
@@ -252,7 +252,7 @@ SCORED_TYPES = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa
 
 
 #: Words whose counts a task remembers while it scores a block.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 def _score_block(texts: pa.Table, terms: pa.Table) -> pa.Table:
