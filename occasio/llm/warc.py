@@ -110,7 +110,7 @@ CANDIDATE = ("file string, offset long, successor long, type string, record_id s
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Candidates of each file in order; a payload that goes on behind a version line is read on there."""
-    file, offset, open_, end = None, 0, [], b""
+    file, offset, open_ = None, 0, []
     for batch in batches:
         out = []
         for name, data in zip(batch["file"], batch["data"]):
