@@ -41,7 +41,8 @@ def fill_missing_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _matrix_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     means = scoring.context_item_means(rated_with_context(reviews(spark, base_dir)))
-    return matrix.write_matrix(means, fresh_dir(spark, "context_item_matrix"))
+    # Written once: each block of the matrix reads the means again.
+    return matrix.write_matrix(write_table(spark, means, "context_item_means"), fresh_dir(spark, "context_item_matrix"))
 
 
 def build_context_item_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

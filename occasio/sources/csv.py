@@ -18,6 +18,9 @@ NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>")
 
 _CORRUPT = "_corrupt_record"
 
+# Spark's CSV writer strips the ends of values unless told otherwise.
+KEEP_WHITESPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
                    columns: Iterable[str] | None = None, tolerant: bool = False) -> DataFrame:
@@ -34,8 +37,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, encodin
         df = (reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
               .option("enforceSchema", True).schema(full).csv(path))
         n_fields = len(schema.fields)
-        # A corrupt record with more delimiters than the header is an over-long row.
-        too_long = F.col(_CORRUPT).isNotNull() & (F.size(F.split(F.col(_CORRUPT), ",")) > n_fields)
+        # A corrupt record with more delimiters outside quotes than the header is an over-long row.
+        unquoted = F.regexp_replace(F.col(_CORRUPT), r'"(?:[^"]|"")*+"', "")
+        too_long = F.col(_CORRUPT).isNotNull() & (F.size(F.split(unquoted, ",")) > n_fields)
         df = df.where(~too_long).drop(_CORRUPT)
     else:
         df = reader.option("mode", "FAILFAST").schema(schema).csv(path)
@@ -48,5 +52,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, encodin
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as header CSV (one folder of part files)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite ``path`` with ``df`` as header CSV (one folder of part files).
+
+    Blanks at the ends of a value and line breaks in it are kept.
+    """
+    df.write.mode("overwrite").options(**KEEP_WHITESPACE).option("header", True).option("escape", '"').csv(path)

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from occasio.sources.csv import KEEP_WHITESPACE
+
 MAX_COLUMNS = 5_000
 
 
@@ -29,7 +31,7 @@ def write_matrix(means: DataFrame, path: str, max_columns: int = MAX_COLUMNS) ->
             continue
         wide = part.groupBy("context").pivot("product_code", codes).agg(F.first("mean_rating"))
         block_path = f"{path}/block={b}"
-        wide.write.mode("overwrite").option("header", True).csv(block_path)
+        wide.write.mode("overwrite").options(**KEEP_WHITESPACE).option("header", True).option("escape", '"').csv(block_path)
         manifest.append((b, block_path, len(codes)))
     spark = means.sparkSession
     return spark.createDataFrame(manifest, "block int, path string, n_products int")
@@ -42,7 +44,8 @@ def read_matrix(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     parts = []
     for p in paths:
-        wide = spark.read.option("header", True).option("inferSchema", False).csv(p)
+        wide = (spark.read.options(**KEEP_WHITESPACE).option("header", True).option("inferSchema", False)
+                .option("multiLine", True).option("escape", '"').csv(p))
         wide = wide.toDF(*[c.strip() for c in wide.columns])
         products = [c for c in wide.columns if c != "context"]
         long = wide.unpivot(["context"], products, "product_code", "cell")

@@ -62,3 +62,31 @@ def test_arrange_and_coerce(spark):
     got = [r[0] for r in coerce_numeric(out, ["n"], default=0.0).select("n").collect()]
     assert got == [4.5, 0.0, 0.0]
     assert [r[0] for r in coerce_numeric(out, ["n"]).select("n").collect()] == [4.5, None, None]
+
+
+def test_short_rows_with_quoted_commas_stay(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t.csv")
+    # Made-up rows for the test.
+    with open(path, "w") as fh:
+        fh.write('id,a,b\n1,"x, y, z, w"\n2,"p, q",r\n3,a,b,c\n')
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    rows = {r["id"]: (r["a"], r["b"]) for r in csv.read_csv_table(spark, path, schema, tolerant=True).collect()}
+    assert rows == {1: ("x, y, z, w", None), 2: ("p, q", "r")}
+
+
+def test_matrix_keeps_blanks_and_line_breaks_in_contexts(spark):
+    means = spark.createDataFrame([("pear_party\t", "p1", 7.5), (" pear_party", "p1", 6.0), ("a\nb", "p1", 5.0), ('say "x", y', "p1", 4.0)],
+                                  "context string, product_code string, mean_rating double")
+    manifest = matrix.write_matrix(means, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/m")
+    back = matrix.read_matrix(spark, [r["path"] for r in manifest.collect()])
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in means.collect())
+
+
+def test_first_row_comes_from_the_first_file(spark):
+    from occasio.operators.catalog import first_per_key, with_load_order
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([("k", "first")], "code string, v string").coalesce(1).write.parquet(folder + "/t/part=a")
+    many = spark.range(20_000).selectExpr("if(id = 5, 'k', cast(id as string)) code", "concat('later', id) v").coalesce(1)
+    many.write.parquet(folder + "/t/part=b")
+    table = with_load_order(spark.read.parquet(folder + "/t").select("code", "v"))
+    assert first_per_key(table, "code").where("code = 'k'").first()["v"] == "first"
