@@ -29,18 +29,14 @@ ENGLISH_STOP_WORDS = (
     "won won't wouldn wouldn't"
 ).split()
 
-# Review words too common to say anything about an occasion, added to the English
-# list when counting review phrases.
+# Words that more than a fifth of the rental reviews use, whatever the occasion;
+# added to the English list when counting review phrases.
 REVIEW_STOP_WORDS = (
-    "dress fit size wear wore true great perfect comfortable loved feel felt little really got "
-    "like made small large would lbs also bit even run runs top get one much ordered rented"
+    "wore friend sizing compliments got expect looked days would rent waist honestly material "
+    "really seemed sleek felt shower ran skirt"
 ).split()
 
 
-def lower_text(col: Column) -> Column:
-    return F.lower(col)
-
-
 def clean_review_text(text: Column) -> Column:
     """Lower-case; delete characters that are neither word characters nor white space; delete digits.
 

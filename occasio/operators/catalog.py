@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,15 @@ LOAD_ORDER = "_load_order"
 
 
 def with_load_order(df: DataFrame) -> DataFrame:
-    """Tag rows with their position in scan order, taken right at the scan."""
-    return df.withColumn(LOAD_ORDER, F.monotonically_increasing_id())
+    """Tag rows with their position in the table, taken right at the scan.
+
+    For stored tables that is the file's name and the row's place in it, since
+    Spark doesn't read files in the order of their names.
+    """
+    try:
+        return df.withColumn(LOAD_ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:  # rows that don't come from files have no such place
+        return df.withColumn(LOAD_ORDER, F.monotonically_increasing_id())
 
 
 def first_per_key(df: DataFrame, key: Sequence[str] | str, order: str = LOAD_ORDER) -> DataFrame:
@@ -100,9 +108,9 @@ def label_items(items: DataFrame, seeds: DataFrame, weights: DataFrame, k: int =
     term score 0 and still fill slots, ordered by seed position on ties.
     """
     seed_vecs = (weights.where(F.col("doc_id").startswith("seed:"))
-                 .select(F.substring(F.col("doc_id"), 6, 1 << 20).alias("label"), "term", F.col("weight").alias("sw")))
+                 .select(F.expr("substring(doc_id, 6)").alias("label"), "term", F.col("weight").alias("sw")))
     item_vecs = (weights.where(F.col("doc_id").startswith("item:"))
-                 .select(F.substring(F.col("doc_id"), 6, 1 << 20).alias("product_code"), "term", "weight"))
+                 .select(F.expr("substring(doc_id, 6)").alias("product_code"), "term", "weight"))
     # The seed side is eleven short texts: a fixed, small broadcast.
     dots = (item_vecs.join(F.broadcast(seed_vecs), "term")
             .groupBy("product_code", "label").agg(F.sum(F.col("weight") * F.col("sw")).alias("score")))

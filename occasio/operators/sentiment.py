@@ -26,7 +26,7 @@ POSITIVE_WORDS = (
     "recommend easy fun happy best excellent nice"
 ).split()
 NEGATIVE_WORDS = (
-    "awful bad cheap disappointed disappointing faded heavy itchy poor returned ripped scratchy see-through "
+    "awful bad cheap disappointed disappointing faded heavy itchy poor returned ripped scratchy "
     "small stained tight torn ugly uncomfortable unflattering worst wrong loose broken damaged boring short"
 ).split()
 NEUTRAL_LOGIT = 1.0
