@@ -93,3 +93,25 @@ def recommend_for_rows(rows: DataFrame, lists: DataFrame, row_key: str = "review
     return (rows.where(F.col("context").isNotNull()).select(row_key, "context")
             .join(kept, "context", "inner")
             .select(row_key, "rank", "product_code", "final_score", "cf_rating_score", "cf_fit_score", "style_score"))
+
+
+def recommend_unseen(reviews: DataFrame, scores: DataFrame, n: int = 10) -> DataFrame:
+    """Each user's ``n`` best products, by smoothed rating, of their latest context, without those they reviewed.
+
+    The latest context is that of the last review with one, by ``review_date``
+    and then ``review_id``.  A user who reviewed ``m`` of a context's products
+    finds ``n`` others among its first ``n + m``, so each user meets only that
+    many places of the ranked context, never the whole of it.
+    """
+    place = F.row_number().over(Window.partitionBy("context").orderBy(desc_score("cf_rating_score"), "product_code"))
+    ranked = scores.withColumn("place", place)
+    known = reviews.where(F.col("user_id").isNotNull())
+    seen = known.select("user_id", "product_code").distinct()
+    dated = F.when(F.col("context").isNotNull(), F.struct("review_date", "review_id", "context"))
+    latest = known.groupBy("user_id").agg(F.max(dated)["context"].alias("context")).where(F.col("context").isNotNull())
+    needed = latest.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("m")), "user_id").select(
+        "user_id", "context", F.explode(F.sequence(F.lit(1), (F.col("m") + n).cast("int"))).alias("place"))
+    fresh = needed.join(ranked, ["context", "place"]).join(seen, ["user_id", "product_code"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= n).select(
+        "user_id", "rank", "context", "product_code", "cf_rating_score", "cf_fit_score", "n_users")
