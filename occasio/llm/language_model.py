@@ -52,21 +52,27 @@ def word_key(word: bytes) -> int:
     return (xxh64_intdigest(word) >> 1) - (1 << 63)
 
 
-def _count(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order, and the sum of each one's counts."""
-    joined, weight = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(joined, kind="stable")
-    joined, weight = joined[order], weight[order]
-    starts = np.nonzero(np.diff(joined, prepend=joined[0] - 1))[0] if len(joined) else np.array([], np.int64)
-    return joined[starts], np.add.reduceat(weight, starts) if len(starts) else weight
+def _merged(keys: np.ndarray, counts: np.ndarray, new: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two ascending lists of distinct keys as one, with the counts of common keys added."""
+    at = np.searchsorted(keys, new)
+    common = keys[np.minimum(at, len(keys) - 1)] == new if len(keys) else np.zeros(len(new), bool)
+    counts[at[common]] += more[common]
+    at, new, more = at[~common], new[~common], more[~common]
+    return np.insert(keys, at, new), np.insert(counts, at, more)
 
 
 class BlockTerms:
-    """The grams and words of a block, each with its count in training texts."""
+    """The grams and words of a block, each with its count in training texts.
+
+    Grams are sorted some texts at a time.  The sorted runs grow from the last
+    to the first, each at least twice as long as the next, so a gram is merged
+    a few times only.
+    """
 
     def __init__(self, block: int):
         self.block, self.bytes = block, 0
-        self.keys, self.counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self.waiting: list[np.ndarray] = []
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
         self.words = (Counter(), Counter())
 
     def add(self, text: str | None, training: bool) -> None:
@@ -74,24 +80,31 @@ class BlockTerms:
         for words in word_chunks(data):
             self.words[training].update(words)
         for start in range(0, len(data) + 1, BYTES_AT_ONCE):
-            own = np.sort(grams(data) if len(data) < BYTES_AT_ONCE else _slice_grams(data, start))
-            starts = np.nonzero(np.diff(own, prepend=-1))[0]
-            self.keys.append(own[starts])
-            self.counts.append(np.diff(starts, append=len(own)) * training)
-            self.bytes += len(starts)
-        if self.bytes > BYTES_AT_ONCE:
+            self.waiting.append(_slice_grams(data, start) << 1 | training)
+            self.bytes += len(self.waiting[-1])
+            if self.bytes > BYTES_AT_ONCE:
+                self._sort()
+
+    def _sort(self) -> None:
+        own = np.sort(np.concatenate([np.zeros(0, np.int64), *self.waiting]))
+        self.waiting, self.bytes = [], 0
+        starts = np.nonzero(np.diff(own >> 1, prepend=-1))[0]
+        self.runs.append((own[starts] >> 1, np.add.reduceat(own & 1, starts) if len(own) else own))
+        while len(self.runs) > 1 and len(self.runs[-2][0]) < 2 * len(self.runs[-1][0]):
             self._merge()
 
     def _merge(self) -> None:
-        keys, counts = _count(self.keys, self.counts)
-        self.keys, self.counts, self.bytes = [keys], [counts], 0
+        last = self.runs.pop()
+        self.runs.append(_merged(*self.runs.pop(), *last))
 
     def rows(self) -> Iterator[pd.DataFrame]:
-        self._merge()
+        self._sort()
+        while len(self.runs) > 1:
+            self._merge()
         other, trained = self.words
         known = np.fromiter(map(word_key, trained), np.int64, len(trained))
         unseen = np.fromiter((word_key(w) for w in other if w not in trained), np.int64)
-        for keys, counts in ((self.keys[0], self.counts[0]), (known, np.fromiter(trained.values(), np.int64, len(trained))),
+        for keys, counts in (self.runs[0], (known, np.fromiter(trained.values(), np.int64, len(trained))),
                              (unseen, np.zeros(len(unseen), np.int64))):
             for start in range(0, len(keys), 1 << 18):
                 part = slice(start, start + (1 << 18))
@@ -131,22 +144,37 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - shift
 
 
+def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value starts, and the number of each element's value among the distinct ones."""
+    new = np.diff(ascending, prepend=-1) != 0
+    return np.nonzero(new)[0], np.cumsum(new) - 1
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, starts).astype(np.float64) if len(starts) else np.zeros(0)
+
+
 class Level:
     """The binary decisions in all contexts of ``depth`` bytes that a set of grams has, with their counts."""
 
     def __init__(self, own: np.ndarray, counts: np.ndarray, depth: int):
         self.depth = depth
         symbols = self.symbols(own)
-        self.keys, self.counts = _count([symbols], [counts])
-        self.row = np.searchsorted(self.keys, symbols)
-        context, byte = self.keys >> 8, self.keys & 255
+        order = np.argsort(symbols, kind="stable")
+        symbols = symbols[order]
+        self.row = np.empty(len(own), np.int64)
+        starts, self.row[order] = _runs(symbols)
+        keys, counts = symbols[starts], _sums(counts[order], starts)
+        context, byte = keys >> 8, keys & 255
         self.decisions, self.of, self.bits, self.zeros, self.ones = [], [], [], [], []
         for bit in range(8):
             # A decision is known by its context and the bits before it, behind a leading one.
-            decision, of = np.unique(context << 8 | 1 << bit | byte >> (8 - bit), return_inverse=True)
+            # Keys in ascending order have their decisions in ascending order.
+            decision = context << 8 | 1 << bit | byte >> (8 - bit)
+            starts, of = _runs(decision)
             bits = byte >> (7 - bit) & 1
-            ones, total = (np.bincount(of, w, len(decision)) for w in (self.counts * bits, self.counts))
-            for into, x in ((self.decisions, decision), (self.of, of), (self.bits, bits), (self.ones, ones), (self.zeros, total - ones)):
+            ones, total = _sums(counts * bits, starts), _sums(counts, starts)
+            for into, x in ((self.decisions, decision[starts]), (self.of, of), (self.bits, bits), (self.ones, ones), (self.zeros, total - ones)):
                 into.append(x)
         self.estimates = [_estimates(z, o) for z, o in zip(self.zeros, self.ones)]
         self.weighted = self.estimates
@@ -227,6 +255,7 @@ def code_lengths(counted: DataFrame) -> DataFrame:
     table_ = short[order], [[x[order] for x in level.shares(bit)] for level in top for bit in range(8)]
 
     def mix(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("term")
         own = frame["term"].to_numpy()
         levels = _weighted_levels(own, frame["n"].to_numpy(), SPLIT)
         keys, shares = table_
@@ -234,7 +263,7 @@ def code_lengths(counted: DataFrame) -> DataFrame:
         upper = [_Known([(p[row], s[row]) for p, s in shares[8 * i:8 * i + 8]]) for i in range(SPLIT)]
         return pd.DataFrame({"term": own, "value": _mixture([*upper, *levels])})
 
-    return grouped.groupBy("context").applyInPandas(mix, "term long, value double")
+    return grouped.groupBy("context").applyInPandas(mix, "term long, value float")
 
 
 class _Known:
@@ -255,6 +284,37 @@ SCORED_TYPES = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa
 CACHED_WORDS = 100_000
 
 
+#: Texts, or parts of very long ones, whose grams are looked up together.
+TEXTS_AT_ONCE = 1 << 15
+
+
+def _gram_sums(texts: Iterator[bytes], keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, float]]:
+    """The number of each text, or part of one, and the sum of its grams' values.
+
+    Grams are sorted with the number of their part behind them: ascending
+    keys are found several times faster than keys in the order of the text.
+    """
+    waiting: list[np.ndarray] = []
+    owners: list[int] = []
+    size = 0
+
+    def found() -> Iterator[tuple[int, float]]:
+        own = np.sort(np.concatenate(waiting))
+        sums = np.bincount(own % TEXTS_AT_ONCE, values[np.searchsorted(keys, own // TEXTS_AT_ONCE)], len(owners))
+        return zip(owners, sums.tolist())
+
+    for number, data in enumerate(texts):
+        for start in range(0, len(data) + 1, BYTES_AT_ONCE):
+            waiting.append(_slice_grams(data, start) * TEXTS_AT_ONCE + len(owners))
+            owners.append(number)
+            size += len(waiting[-1])
+            if size > BYTES_AT_ONCE or len(owners) == TEXTS_AT_ONCE:
+                yield from found()
+                waiting, owners, size = [], [], 0
+    if owners:
+        yield from found()
+
+
 def _score_block(texts: pa.Table, terms: pa.Table) -> pa.Table:
     """Score the texts of a block with the values of the block's own terms."""
     keys = terms["term"].to_numpy()
@@ -266,7 +326,7 @@ def _score_block(texts: pa.Table, terms: pa.Table) -> pa.Table:
     cache: dict[bytes, float] = {}
     rows = []
     for doc_id, text, training in zip(texts["doc_id"], texts["text"], texts["training"]):
-        data, base, n, known, score = lower_bytes(text.as_py()), 0.0, 0, 0, 0.0
+        data, base, n, known = lower_bytes(text.as_py()), 0.0, 0, 0
         for part in word_chunks(data):
             if len(cache) > CACHED_WORDS:
                 cache.clear()
@@ -275,9 +335,9 @@ def _score_block(texts: pa.Table, terms: pa.Table) -> pa.Table:
             cache.update(zip(new, of_words[found].tolist()))
             counts = np.fromiter(map(cache.__getitem__, part), np.float64, len(part))
             base, n, known = base + np.log10(counts + 1).sum(), n + len(part), known + int((counts > 0).sum())
-        for start in range(0, len(data) + 1, BYTES_AT_ONCE):
-            score += values[np.searchsorted(keys, _slice_grams(data, start))].sum()
-        rows.append((doc_id.as_py(), not training.as_py(), n, known, float(base), float(score / np.log(10)), len(data)))
+        rows.append([doc_id.as_py(), not training.as_py(), n, known, float(base), 0.0, len(data)])
+    for row, value in _gram_sums((lower_bytes(text.as_py()) for text in texts["text"]), keys, values):
+        rows[row][5] += value / float(np.log(10))
     return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 7, SCORED_TYPES)],
                                 [c.split()[0] for c in SCORED.split(", ")])
 
@@ -306,7 +366,7 @@ def score_texts(docs: DataFrame, training: Column, block: Column | None = None)
     texts = docs.agg(F.count_if("training")).first()[0]
     seen = counted.where("term < 0 and n > 0").agg(F.sum("n"), F.count("*")).first()
     total, distinct = (seen[0] or 0) + texts, seen[1] + (texts > 0)
-    values = staged(counted.where("term < 0").select("term", F.col("n").cast("double").alias("value")).union(
+    values = staged(counted.where("term < 0").select("term", F.col("n").cast("float").alias("value")).union(
         code_lengths(counted.where("term >= 0"))), "term_values")
     delivered = own.select("block", "term").join(values, "term")
     scored = docs.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(_score_block, SCORED)

@@ -171,6 +171,26 @@ def test_very_long_texts_are_read_in_pieces(monkeypatch):
     assert np.array_equal(np.concatenate(pieces), whole)
 
 
+def test_grams_are_counted_and_looked_up_in_parts(monkeypatch):
+    monkeypatch.setattr(language_model, "BYTES_AT_ONCE", 100)
+    monkeypatch.setattr(language_model, "TEXTS_AT_ONCE", 8)
+    texts = ["", *(words(n, n) for n in range(1, 60)), words(300, 5), words(9, 9)]
+    block, expected = language_model.BlockTerms(1), Counter()
+    for i, text in enumerate(texts):
+        block.add(text, i % 3 == 0)
+        for gram in language_model.grams(text.encode()).tolist():
+            expected[gram] += i % 3 == 0
+    rows = [(r.term, r.n) for part in block.rows() for r in part.itertuples() if r.term >= 0]
+    assert rows == sorted(expected.items())
+    keys = np.array(sorted(expected))
+    values = np.sqrt(keys.astype(float))
+    sums = Counter()
+    for i, value in language_model._gram_sums((t.encode() for t in texts), keys, values):
+        sums[i] += value
+    for i, text in enumerate(texts):
+        assert sums[i] == pytest.approx(np.sqrt(language_model.grams(text.encode()).astype(float)).sum())
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     texts = [" ".join(f"w{random.Random(i * 1000 + j).randrange(400)}" for j in range(150)) for i in range(60)]
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
