@@ -28,7 +28,9 @@ from occasio.llm.common import lower_bytes, staged, table, word_chunks
 #: Bytes of context.
 DEPTH = 5
 #: Bytes of text in a block, and those whose grams are sorted at once.
-BLOCK_BYTES, BYTES_AT_ONCE = 64_000_000, 1_000_000
+BLOCK_BYTES, BYTES_AT_ONCE = 48_000_000, 1_000_000
+#: Words that a task remembers while it counts or scores a block.
+CACHED_WORDS = 100_000
 LOG_HALF = np.log(0.5)
 
 
@@ -66,19 +68,25 @@ class BlockTerms:
 
     Grams are sorted some texts at a time.  The sorted runs grow from the last
     to the first, each at least twice as long as the next, so a gram is merged
-    a few times only.
+    a few times only.  Words are hashed into runs of their own kind of keys.
     """
 
     def __init__(self, block: int):
         self.block, self.bytes = block, 0
         self.waiting: list[np.ndarray] = []
         self.runs: list[tuple[np.ndarray, np.ndarray]] = []
-        self.words = (Counter(), Counter())
+        self.words: Counter = Counter()
 
     def add(self, text: str | None, training: bool) -> None:
         data = lower_bytes(text)
         for words in word_chunks(data):
-            self.words[training].update(words)
+            if training:
+                self.words.update(words)
+            else:
+                for word in set(words):
+                    self.words.setdefault(word, 0)
+            if len(self.words) > CACHED_WORDS:
+                self._hash_words()
         for start in range(0, len(data) + 1, BYTES_AT_ONCE):
             self.waiting.append(_slice_grams(data, start) << 1 | training)
             self.bytes += len(self.waiting[-1])
@@ -89,7 +97,17 @@ class BlockTerms:
         own = np.sort(np.concatenate([np.zeros(0, np.int64), *self.waiting]))
         self.waiting, self.bytes = [], 0
         starts = np.nonzero(np.diff(own >> 1, prepend=-1))[0]
-        self.runs.append((own[starts] >> 1, np.add.reduceat(own & 1, starts) if len(own) else own))
+        self._append(own[starts] >> 1, np.add.reduceat(own & 1, starts) if len(own) else own)
+
+    def _hash_words(self) -> None:
+        keys = np.fromiter(map(word_key, self.words), np.int64, len(self.words))
+        counts = np.fromiter(self.words.values(), np.int64, len(keys))
+        self.words = Counter()
+        order = np.argsort(keys)
+        self._append(keys[order], counts[order])
+
+    def _append(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.runs.append((keys, counts))
         while len(self.runs) > 1 and len(self.runs[-2][0]) < 2 * len(self.runs[-1][0]):
             self._merge()
 
@@ -99,16 +117,13 @@ class BlockTerms:
 
     def rows(self) -> Iterator[pd.DataFrame]:
         self._sort()
+        self._hash_words()
         while len(self.runs) > 1:
             self._merge()
-        other, trained = self.words
-        known = np.fromiter(map(word_key, trained), np.int64, len(trained))
-        unseen = np.fromiter((word_key(w) for w in other if w not in trained), np.int64)
-        for keys, counts in (self.runs[0], (known, np.fromiter(trained.values(), np.int64, len(trained))),
-                             (unseen, np.zeros(len(unseen), np.int64))):
-            for start in range(0, len(keys), 1 << 18):
-                part = slice(start, start + (1 << 18))
-                yield pd.DataFrame({"block": self.block, "term": keys[part], "n": counts[part]})
+        keys, counts = self.runs.pop()
+        for start in range(0, len(keys), 1 << 18):
+            part = slice(start, start + (1 << 18))
+            yield pd.DataFrame({"block": self.block, "term": keys[part], "n": counts[part]})
 
 
 def _slice_grams(data: bytes, start: int) -> np.ndarray:
@@ -130,6 +145,8 @@ def _block_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             terms.add(text, bool(training))
     if terms:
         yield from terms.rows()
+    del terms
+    pa.default_memory_pool().release_unused()
 
 
 def _estimates(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -280,10 +297,6 @@ SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base doubl
 SCORED_TYPES = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
 
 
-#: Words whose counts a task remembers while it scores a block.
-CACHED_WORDS = 100_000
-
-
 #: Texts, or parts of very long ones, whose grams are looked up together.
 TEXTS_AT_ONCE = 1 << 15
 
@@ -338,6 +351,8 @@ def _score_block(texts: pa.Table, terms: pa.Table) -> pa.Table:
         rows.append([doc_id.as_py(), not training.as_py(), n, known, float(base), 0.0, len(data)])
     for row, value in _gram_sums((lower_bytes(text.as_py()) for text in texts["text"]), keys, values):
         rows[row][5] += value / float(np.log(10))
+    del keys, values, words, of_words
+    pa.default_memory_pool().release_unused()
     return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 7, SCORED_TYPES)],
                                 [c.split()[0] for c in SCORED.split(", ")])
 
