@@ -2,9 +2,9 @@
 
 Pages of one host share a template.  Its elements and fixed texts occur
 equally often on every page, so those with the same occurrence vector form a
-class.  Classes found on most pages and nested in each other make up the
-template; what stands in its slots is the pages' own text.  Vectors are never
-built: a sum of page hashes times counts is equal for equal vectors, and sums
+class.  Classes that are on most pages, lie in one slot of another class and
+keep their order make up the template; what stands in its slots is the pages'
+own text.  Vectors are never built: a sum of page hashes times counts is equal for equal vectors, and sums
 are partial aggregates.
 """
 
@@ -49,32 +49,33 @@ ARTICLE = {"article", "main"}
 
 
 class Text:
-    """A piece of text with the elements around it."""
+    """A piece of text and where it stands: its element's path, how many elements begin before it, and what is around it."""
 
-    __slots__ = ("path", "text", "block", "aside", "article")
+    __slots__ = ("path", "text", "block", "at", "aside", "article", "link")
 
-    def __init__(self, path: str, text: str, block: int, aside: bool, article: bool):
-        self.path, self.text, self.block, self.aside, self.article = path, text, block, aside, article
+    def __init__(self, text: str, block: int, at: int, around: tuple):
+        self.text, self.block, self.at = text, block, at
+        _, self.path, self.aside, self.article, self.link = around
 
 
-def read_page(html: str | None) -> tuple[list[str], list[Text]]:
-    """The element paths of a page, one for each element in order, and its texts.
+def read_page(html: str | None) -> tuple[list[int], dict[int, int], list[Text]]:
+    """The element paths of a page, one for each element in order, the path around each, and its texts.
 
-    A path names an element and those around it with their classes.  Missing
-    end tags are supplied; end tags without a start are ignored.
+    A path is a hash of an element and those around it with their classes.
+    Missing end tags are supplied; end tags without a start are ignored.
     """
     html = html or ""
-    paths: list[str] = []
+    paths: list[int] = []
+    parents: dict[int, int] = {}
     texts: list[Text] = []
-    # (name, path, aside, article)
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # (name, path, aside, article, link)
+    stack: list[tuple] = [("", 0, False, False, False)]
     block, at = 0, 0
     while found := NODE.match(html, at):
         at = found.end()
         text = found[4]
         if text is not None:
-            _, path, aside, article = stack[-1]
-            texts.append(Text(path, text, block, aside, article))
+            texts.append(Text(text, block, len(paths), stack[-1]))
             continue
         name = (found[2] or "").lower()
         if not name:
@@ -82,7 +83,7 @@ def read_page(html: str | None) -> tuple[list[str], list[Text]]:
         if name not in INLINE:
             block += 1
         elif name == "br":
-            texts.append(Text(stack[-1][1], " ", block, stack[-1][2], stack[-1][3]))
+            texts.append(Text(" ", block, len(paths), stack[-1]))
         if found[1]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == name:
@@ -97,38 +98,53 @@ def read_page(html: str | None) -> tuple[list[str], list[Text]]:
         if stack[-1][0] in CLOSES.get(name, ()):
             stack.pop()
         marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(found[3])) if found[3] else ""
-        _, path, aside, article = stack[-1]
-        path = f"{path}/{name}" + (f".{marks}" if marks else "")
+        _, parent, aside, article, link = stack[-1]
+        path = xxh64_intdigest(f"{name}.{marks}", parent) >> 1 & ~1
         paths.append(path)
-        hidden = name in ASIDE or name == "header" and not article or name not in ("html", "body", *ARTICLE) and bool(MARKS.search(marks))
+        parents[path] = parent
+        aside = (aside or name in ASIDE or name == "header" and not article
+                 or name not in ("html", "body", *ARTICLE) and bool(MARKS.search(marks)))
+        around = (name, path, aside, article or name in ARTICLE, link or name == "a")
         if name in RAW:
             end = re.compile(rf"</{name}\s*/?>", re.I).search(html, at)
             inside = html[at:end.start()] if end else html[at:]
             at = end.end() if end else len(html)
             if name not in ASIDE:
-                texts.append(Text(path, inside, block, aside or hidden, article))
+                texts.append(Text(inside, block, len(paths), around))
         elif name not in VOID and not found[3].endswith("/"):
-            stack.append((name, path, aside or hidden, article or name in ARTICLE))
-    return paths, texts
+            stack.append(around)
+    return paths, parents, texts
 
 
-def _fixed(text: Text) -> str:
-    """The template token of a whole text at its place."""
-    return f"{text.path}#{xxh64_intdigest(' '.join(text.text.split())):016x}"
+def _fixed(text: Text) -> int:
+    """The template token of a whole text at its place; odd, while paths are even."""
+    return xxh64_intdigest(" ".join(text.text.split()), text.path) >> 1 | 1
+
+
+def page_tokens(paths: list[int], texts: list[Text]) -> list[tuple[int, int]]:
+    """All elements and whole texts of a page in order: (token, path around it, or 0 for elements)."""
+    tokens, at = [], 0
+    for t in texts:
+        if t.text.strip():
+            tokens += [(p, 0) for p in paths[at:t.at]]
+            at = t.at
+            tokens.append((_fixed(t), t.path))
+    return tokens + [(p, 0) for p in paths[at:]]
 
 
 def host_templates(pages: DataFrame, share: float = 0.9, least_pages: int = 3) -> DataFrame:
     """Per host: ``slots``, the element paths of its template, and ``fixed``, its fixed texts.
 
     ``pages`` has ``host`` and ``html``.  Tokens are element paths and whole
-    texts outside articles.  Equal sums over page hashes mean equal
-    occurrence vectors, and such tokens are one class.  A class is valid if it
-    is on at least ``share`` of the host's distinct pages; it belongs to the
-    template if the elements around its tokens do too, so classes nest.
-    Fixed texts count from ``least_pages`` distinct pages on, because one
+    texts, in articles too.  Equal sums over page hashes mean equal
+    occurrence vectors; such tokens in one slot are a class.  Tokens count if
+    they are on at least ``share`` of the host's different articles, so copies
+    of an article don't make it a template.  These numbers are estimates, but
+    equal for tokens on all pages.
+    Fixed texts count from ``least_pages`` different articles on, because one
     page can't tell its own text from its template.
 
-    No host has more valid tokens than its mean page has tokens over
+    No host has more such tokens than its mean page has tokens over
     ``share``, so a template is bounded by the size of its pages.
     """
 
@@ -136,50 +152,57 @@ def host_templates(pages: DataFrame, share: float = 0.9, least_pages: int = 3) -
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
-                paths, texts = read_page(html)
+                paths, parents, texts = read_page(html)
                 page = xxh64_intdigest(html or "") >> 12
-                counts = Counter(paths) + Counter(_fixed(t) for t in texts if not t.article and t.text.strip())
-                rows.append((host, "", page, 1))
-                rows += [(host, token, page, n) for token, n in counts.items()]
-            yield pd.DataFrame(rows, columns=["host", "token", "page", "n"])
-
-    counted = pages.select("host", "html").mapInPandas(tokens, "host string, token string, page long, n long")
-    classes = staged(counted.groupBy("host", "token").agg(
-        F.sum(F.col("page").cast("decimal(38,0)") * F.col("n")).alias("vector"), F.count("*").alias("pages"),
-        F.approx_count_distinct("page").alias("distinct_pages")), "page_tokens")
-    hosts = classes.where("token = ''").select(F.col("host").alias("of_host"), F.col("pages").alias("all_pages"),
-                                               F.col("distinct_pages").alias("all_distinct"))
-    valid = classes.where("token <> ''").join(hosts, F.col("host") == F.col("of_host")).where(
-        F.col("pages") >= F.col("all_pages") * share)
-    by_class = valid.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"), F.max("all_distinct").alias("seen"))
-    return by_class.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("tokens"), F.max("seen").alias("seen")).select(
-        F.col("host").alias("template_host"),
-        F.filter("tokens", lambda t: ~F.contains(t, F.lit("#"))).alias("slots"),
-        F.when(F.col("seen") >= least_pages, F.filter("tokens", lambda t: F.contains(t, F.lit("#")))).otherwise(F.array()).alias("fixed"))
-
-
-def main_text(html: str | None, slots: set[str], fixed: set[str]) -> str:
-    """The blocks of a page's article, joined by empty lines.
-
-    Where the page marks its article, that is the text of the slots in it.
-    Elsewhere it is what fills the template's slots: all but fixed texts and
-    slots that hold mostly links.
+                own = [t.text for t in texts if t.article and not t.aside] or [t.text for t in texts if not t.aside]
+                article = xxh64_intdigest("".join(own)) >> 1
+                found = page_tokens(paths, texts)
+                counts = Counter(t for t, _ in found)
+                first = {t: (i, parents.get(t, around)) for i, (t, around) in reversed(list(enumerate(found)))}
+                rows.append((host, 0, 0, page, article, 1, 0))
+                rows += [(host, t, first[t][1], page, article, n, first[t][0]) for t, n in counts.items()]
+            yield pd.DataFrame(rows, columns=["host", "token", "parent", "page", "article", "n", "place"])
+
+    counted = pages.select("host", "html").mapInPandas(
+        tokens, "host string, token long, parent long, page long, article long, n long, place long")
+    found = staged(counted.groupBy("host", "token").agg(
+        F.sum(F.col("page").cast("decimal(38,0)") * F.col("n")).cast("string").alias("vector"), F.min("parent").alias("parent"),
+        F.approx_count_distinct("article").alias("articles"), F.max("n").alias("most"), F.count("*").alias("pages"),
+        F.min(F.struct("page", "place"))["place"].alias("place")).where(
+            (F.col("token") % 2 == 0) | (F.col("articles") >= least_pages)), "page_tokens")
+    hosts = found.where("token = 0").select(F.col("host").alias("of_host"), F.col("articles").alias("all_articles"),
+                                            F.col("pages").alias("all_pages"))
+    valid = found.where("token <> 0").join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).where(
+        F.col("articles") >= F.col("all_articles") * share)
+    return valid.groupBy(F.col("host").alias("template_host")).agg(
+        F.collect_list(F.when(F.col("token") % 2 == 0, F.col("token"))).alias("slots"),
+        F.collect_list(F.when(F.col("token") % 2 == 1, F.col("token"))).alias("fixed"))
+
+
+def main_text(html: str | None, slots: set[int], fixed: set[int]) -> str:
+    """The blocks of a page's own text, joined by empty lines.
+
+    That is what fills the template's slots: all but its fixed texts.  Where
+    the page marks its article, only slots in it count; elsewhere, those that
+    don't hold mostly links.
     """
-    _, texts = read_page(html)
-    kept = [t for t in texts if t.article and not t.aside]
+    _, parents, texts = read_page(html)
+    filled = [t for t in texts if not t.aside and _fixed(t) not in fixed]
+    kept = [t for t in filled if t.article]
     if not any(t.text.strip() for t in kept):
-        kept = [t for t in texts if not t.aside and _fixed(t) not in fixed]
         size: Counter = Counter()
         links: Counter = Counter()
-        slot_of = {}
-        for t in kept:
-            slot = t.path
-            while slot and slot not in slots:
-                slot = slot.rpartition("/")[0]
-            slot_of[id(t)] = slot
+        slot_of: dict[int, int] = {}
+        for t in filled:
+            way, slot = [], t.path
+            while slot and slot not in slots and slot not in slot_of:
+                way.append(slot)
+                slot = parents[slot]
+            slot = slot_of.get(slot, slot)
+            slot_of.update(dict.fromkeys([*way, t.path], slot))
             size[slot] += len(t.text.strip())
-            links[slot] += len(t.text.strip()) if re.search(r"/a(?:[./]|$)", t.path) else 0
-        kept = [t for t in kept if 2 * links[slot_of[id(t)]] <= size[slot_of[id(t)]]]
+            links[slot] += len(t.text.strip()) if t.link else 0
+        kept = [t for t in filled if 2 * links[slot_of[t.path]] <= size[slot_of[t.path]]]
     blocks: dict[int, list[str]] = {}
     for t in kept:
         blocks.setdefault(t.block, []).append(t.text)
@@ -200,11 +223,11 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known: dict[str, tuple[set[str], set[str]]] = {}
+            known: dict[str, tuple[set[int], set[int]]] = {}
             texts = []
             for host, html, slots, fixed in zip(batch["host"], batch["html"], batch["slots"], batch["fixed"]):
                 if host not in known:
-                    known[host] = (set(slots if slots is not None else ()), set(fixed if fixed is not None else ()))
+                    known[host] = tuple(set(x.tolist() if x is not None else ()) for x in (slots, fixed))
                 texts.append(main_text(html, *known[host]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 

@@ -73,6 +73,16 @@ def test_article_is_taken_out_of_its_page(spark):
     assert html_text.extract(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_repeated_text_in_an_article_belongs_to_the_template(spark):
+    page = "<body><article><h1>Title {0}</h1>{1}<p>Get our letter every week!</p>{2}</article><footer>(c)</footer>"
+    rows = [(i, f"http://c/{i}", page.format(i, f"<p>First {i}</p>" * (i % 3), f"<p>Last {i}</p>")) for i in range(9)]
+    # Copies of one article under other addresses are no template.
+    rows += [(20 + i, f"http://d/{i}", f"<nav>{i}</nav><article><p>Copied</p></article>") for i in range(9)]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == "\n\n".join([f"Title {i}", *[f"First {i}"] * (i % 3), f"Last {i}"]) for i in range(9))
+    assert all(got[20 + i] == "Copied" for i in range(9))
+
+
 def test_broken_markup_is_read_in_one_pass():
     for html in ("<" * 50_000, "<a b=\"" * 5_000, "<div>" * 20_000 + "x", "<p>x<a href='y", "<!-- open"):
         assert isinstance(html_text.main_text(html, set(), set()), str)
