@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -132,6 +133,64 @@ def page_tokens(paths: list[int], texts: list[Text]) -> list[tuple[int, int]]:
     return tokens + [(p, 0) for p in paths[at:]]
 
 
+def token_classes(tokens: list[int], parents: list[int], vectors: list, first: list[int]) -> tuple[list[int], list[int]]:
+    """Tokens in the order of their classes, and the class number of each.
+
+    A class has one occurrence vector and lies in one slot: the nearest
+    element around its tokens that has another vector.  Its tokens are in the
+    order of their ``first`` places on a page that has them all.
+    """
+    parent, vector = dict(zip(tokens, parents)), dict(zip(tokens, vectors))
+    slots: dict[int, int] = {}
+    for token in tokens:
+        way, at = [token], parent[token]
+        while at not in slots and vector.get(at) == vector[token]:
+            way.append(at)
+            at = parent[at]
+        slot = slots[at] if at in slots and vector[at] == vector[token] else at
+        slots.update(dict.fromkeys(way, slot))
+    numbers: dict[tuple, int] = {}
+    number = {t: numbers.setdefault((vector[t], slots[t]), len(numbers)) for t in tokens}
+    place = dict(zip(tokens, first))
+    order = sorted(tokens, key=lambda t: (number[t], place[t]))
+    return order, [number[t] for t in order]
+
+
+def misplaced(places: dict[int, list[int]], members: list[int]) -> set[int]:
+    """Tokens of a class that break its order on a page.
+
+    The first occurrences of all ``members`` must come in order, then the
+    second ones, and so on.  The longest part in order stands.
+    """
+    rounds = max((len(places.get(t, ())) for t in members), default=0)
+    want = [(places[t][k], t) for k in range(rounds) for t in members if k < len(places.get(t, ()))]
+    if all(a[0] < b[0] for a, b in zip(want, want[1:])):
+        return set()
+    ends: list[int] = []
+    last: list[int] = []
+    before = []
+    for i, (place, _) in enumerate(want):
+        k = bisect_left(ends, place)
+        before.append(last[k - 1] if k else -1)
+        ends[k:k + 1], last[k:k + 1] = [place], [i]
+    kept, i = set(), last[-1]
+    while i >= 0:
+        kept.add(i)
+        i = before[i]
+    return {t for i, (_, t) in enumerate(want) if i not in kept}
+
+
+def accepted(tokens: list[int], classes: list[int], once: set[int], loose: set[int]) -> list[int]:
+    """The tokens of a template: those of classes that keep their order, and single ones found once a page.
+
+    A single token that is often repeated, such as a usual value in a table,
+    is the pages' own.  ``loose`` tokens break the order of their class and
+    stand alone.
+    """
+    size = Counter(c for t, c in zip(tokens, classes) if t not in loose)
+    return [t for t, c in zip(tokens, classes) if t in once or t not in loose and size[c] > 1]
+
+
 def host_templates(pages: DataFrame, share: float = 0.9, least_pages: int = 3) -> DataFrame:
     """Per host: ``slots``, the element paths of its template, and ``fixed``, its fixed texts.
 
@@ -140,7 +199,8 @@ def host_templates(pages: DataFrame, share: float = 0.9, least_pages: int = 3) -
     occurrence vectors; such tokens in one slot are a class.  Tokens count if
     they are on at least ``share`` of the host's different articles, so copies
     of an article don't make it a template.  These numbers are estimates, but
-    equal for tokens on all pages.
+    equal for tokens on all pages.  A second pass over the pages finds tokens
+    that break the order of their class on more than 1 - ``share`` of them.
     Fixed texts count from ``least_pages`` different articles on, because one
     page can't tell its own text from its template.
 
@@ -174,9 +234,55 @@ def host_templates(pages: DataFrame, share: float = 0.9, least_pages: int = 3) -
                                             F.col("pages").alias("all_pages"))
     valid = found.where("token <> 0").join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).where(
         F.col("articles") >= F.col("all_articles") * share)
-    return valid.groupBy(F.col("host").alias("template_host")).agg(
-        F.collect_list(F.when(F.col("token") % 2 == 0, F.col("token"))).alias("slots"),
-        F.collect_list(F.when(F.col("token") % 2 == 1, F.col("token"))).alias("fixed"))
+    by_host = valid.groupBy("host").agg(F.collect_list(F.struct("token", "parent", "vector", "place", "most")).alias("t"),
+                                        F.max("all_pages").alias("all_pages")).select(
+        "host", "all_pages", *(F.col(f"t.{c}").alias(c) for c in ("token", "parent", "vector", "place", "most")))
+
+    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples():
+                order, classes = token_classes(*(list(x) for x in (r.token, r.parent, r.vector, r.place)))
+                rows.append((r.host, r.all_pages, order, classes, [t for t, n in zip(r.token, r.most) if n == 1]))
+            yield pd.DataFrame(rows, columns=["template_host", "all_pages", "tokens", "classes", "once"])
+
+    classes = staged(by_host.mapInPandas(
+        classify, "template_host string, all_pages long, tokens array<long>, classes array<long>, once array<long>"), "token_classes")
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        broken: Counter = Counter()
+        for batch in batches:
+            known: dict[str, list[list[int]]] = {}
+            for host, html, order, numbers in zip(batch["host"], batch["html"], batch["tokens"], batch["classes"]):
+                if host not in known:
+                    members: dict[int, list[int]] = {}
+                    for t, c in zip(order.tolist(), numbers.tolist()):
+                        members.setdefault(c, []).append(t)
+                    known[host] = [m for m in members.values() if len(m) > 1]
+                paths, _, texts = read_page(html)
+                places: dict[int, list[int]] = {}
+                for i, (t, _) in enumerate(page_tokens(paths, texts)):
+                    places.setdefault(t, []).append(i)
+                for group in known[host]:
+                    broken.update((host, t) for t in misplaced(places, group))
+        yield pd.DataFrame([(h, t, n) for (h, t), n in broken.items()], columns=["host", "token", "n"])
+
+    checked = pages.join(classes, F.col("host") == F.col("template_host")).select("host", "html", "tokens", "classes")
+    broken = checked.mapInPandas(check, "host string, token long, n long").groupBy("host", "token").agg(F.sum("n").alias("n"))
+    loose = broken.join(hosts, F.col("host") == F.col("of_host")).where(F.col("n") > F.col("all_pages") * (1 - share)).groupBy(
+        F.col("host").alias("loose_host")).agg(F.collect_list("token").alias("loose"))
+
+    def accept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples():
+                template = accepted(r.tokens.tolist(), r.classes.tolist(), set(r.once.tolist()), set(r.loose.tolist()))
+                rows.append((r.template_host, [t for t in template if t % 2 == 0], [t for t in template if t % 2]))
+            yield pd.DataFrame(rows, columns=["template_host", "slots", "fixed"])
+
+    return (classes.join(loose, F.col("template_host") == F.col("loose_host"), "left")
+            .select("template_host", "tokens", "classes", "once", F.coalesce("loose", F.array().cast("array<long>")).alias("loose"))
+            .mapInPandas(accept, "template_host string, slots array<long>, fixed array<long>"))
 
 
 def main_text(html: str | None, slots: set[int], fixed: set[int]) -> str:

@@ -83,6 +83,22 @@ def test_repeated_text_in_an_article_belongs_to_the_template(spark):
     assert all(got[20 + i] == "Copied" for i in range(9))
 
 
+def test_frequent_values_are_not_template(spark):
+    cells = [["yes"] * (1 + i % 3) + [f"v{i}"] + ["no"] * (1 + i % 2) for i in range(12)]
+    rows = [(i, f"http://e/{i}", "<table><tr>" + "".join(f"<td>{c}" for c in row) + "</table><p class=end>The end</p>") for i, row in enumerate(cells)]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == "\n\n".join(row) for i, row in enumerate(cells))
+
+
+def test_classes_keep_order_and_slot():
+    # 2 holds 4 and 6, which occur equally often; 8 does too, but in another slot.
+    assert html_text.token_classes([8, 6, 4, 2, 10], [10, 2, 2, 0, 0], ["b", "b", "b", "a", "a"], [9, 3, 2, 1, 8]) == (
+        [8, 4, 6, 2, 10], [0, 1, 1, 2, 2])
+    assert html_text.misplaced({4: [1, 3], 6: [2, 4]}, [4, 6]) == set()
+    assert html_text.misplaced({2: [1], 4: [9], 6: [3], 8: [5]}, [2, 4, 6, 8]) == {4}
+    assert html_text.accepted([2, 4, 6, 8], [0, 0, 1, 1], {2}, {8}) == [2, 4]
+
+
 def test_broken_markup_is_read_in_one_pass():
     for html in ("<" * 50_000, "<a b=\"" * 5_000, "<div>" * 20_000 + "x", "<p>x<a href='y", "<!-- open"):
         assert isinstance(html_text.main_text(html, set(), set()), str)
