@@ -52,11 +52,11 @@ ARTICLE = {"article", "main"}
 class Text:
     """A piece of text and where it stands: its element's path, how many elements begin before it, and what is around it."""
 
-    __slots__ = ("path", "text", "block", "at", "aside", "article", "link")
+    __slots__ = ("path", "text", "block", "at", "aside", "article", "mark", "link", "title")
 
     def __init__(self, text: str, block: int, at: int, around: tuple):
         self.text, self.block, self.at = text, block, at
-        _, self.path, self.aside, self.article, self.link = around
+        _, self.path, self.aside, self.article, self.mark, self.link, self.title = around
 
 
 def read_page(html: str | None) -> tuple[list[int], dict[int, int], list[Text]]:
@@ -69,8 +69,10 @@ def read_page(html: str | None) -> tuple[list[int], dict[int, int], list[Text]]:
     paths: list[int] = []
     parents: dict[int, int] = {}
     texts: list[Text] = []
-    # (name, path, aside, article, link)
-    stack: list[tuple] = [("", 0, False, False, False)]
+    # Marked elements by number, with the one around each; articles by number, with the marked element around each.
+    marked, articles = [0], [0]
+    # (name, path, aside, article, mark, link, title)
+    stack: list[tuple] = [("", 0, False, 0, 0, False, False)]
     block, at = 0, 0
     while found := NODE.match(html, at):
         at = found.end()
@@ -99,13 +101,18 @@ def read_page(html: str | None) -> tuple[list[int], dict[int, int], list[Text]]:
         if stack[-1][0] in CLOSES.get(name, ()):
             stack.pop()
         marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(found[3])) if found[3] else ""
-        _, parent, aside, article, link = stack[-1]
+        _, parent, aside, article, mark, link, title = stack[-1]
         path = xxh64_intdigest(f"{name}.{marks}", parent) >> 1 & ~1
         paths.append(path)
         parents[path] = parent
-        aside = (aside or name in ASIDE or name == "header" and not article
-                 or name not in ("html", "body", *ARTICLE) and bool(MARKS.search(marks)))
-        around = (name, path, aside, article or name in ARTICLE, link or name == "a")
+        if name == "form" or name not in ("html", "body", *ARTICLE) and MARKS.search(marks):
+            marked.append(mark)
+            mark = len(marked) - 1
+        aside = aside or name in ASIDE and name != "form" or name == "header" and not article
+        if name in ARTICLE and not article:
+            articles.append(mark)
+            article = len(articles) - 1
+        around = (name, path, aside, article, mark, link or name == "a", title or name in ("h1", "h2"))
         if name in RAW:
             end = re.compile(rf"</{name}\s*/?>", re.I).search(html, at)
             inside = html[at:end.start()] if end else html[at:]
@@ -114,9 +121,59 @@ def read_page(html: str | None) -> tuple[list[int], dict[int, int], list[Text]]:
                 texts.append(Text(inside, block, len(paths), around))
         elif name not in VOID and not found[3].endswith("/"):
             stack.append(around)
+    if len(marked) > 1:
+        _hide_marked(texts, marked, articles)
     return paths, parents, texts
 
 
+def _hide_marked(texts: list[Text], marked: list[int], articles: list[int]) -> None:
+    """Set texts in marked elements and forms aside, but for those elements that hold the page's main article.
+
+    The main article is the one with the fewest marked elements around it,
+    and of those the longest.  If hardly any text and no title would be left
+    of it, or of a page without articles, the marked element with the most
+    text of its own is only a wrapper, like those around it.
+    """
+    depth, wrapper = [0] * len(marked), {0}
+    for i in range(1, len(marked)):
+        depth[i] = depth[marked[i]] + 1
+
+    def unwrap(mark: int) -> None:
+        while mark not in wrapper:
+            wrapper.add(mark)
+            mark = marked[mark]
+
+    def hidden() -> list[bool]:
+        out = [False] * len(marked)
+        for i in range(1, len(marked)):
+            out[i] = i not in wrapper or out[marked[i]]
+        return out
+
+    length: Counter = Counter()
+    for t in texts:
+        if t.article and not t.aside:
+            length[t.article] += len(t.text.strip())
+    main = min((a for a in length if length[a]), key=lambda a: (depth[articles[a]], -length[a]), default=0)
+    if main:
+        unwrap(articles[main])
+    if main or len(articles) == 1:
+        hides = hidden()
+        inside = [t for t in texts if t.article == main and not t.aside and not t.link and t.text.strip()]
+        seen = [t for t in inside if not hides[t.mark]]
+        own: Counter = Counter()
+        for t in inside:
+            if hides[t.mark]:
+                own[t.mark] += len(t.text.strip())
+        if own and not any(t.title for t in seen):
+            mark, most = own.most_common(1)[0]
+            if 10 * sum(len(t.text.strip()) for t in seen) < most and len({t.path for t in inside if t.mark == mark} | {
+                    t.block for t in inside if t.mark == mark}) > 2:
+                unwrap(mark)
+    hides = hidden()
+    for t in texts:
+        t.aside = t.aside or hides[t.mark]
+
+
 def _fixed(text: Text) -> int:
     """The template token of a whole text at its place; odd, while paths are even."""
     return xxh64_intdigest(" ".join(text.text.split()), text.path) >> 1 | 1

@@ -99,6 +99,19 @@ def test_classes_keep_order_and_slot():
     assert html_text.accepted([2, 4, 6, 8], [0, 0, 1, 1], {2}, {8}) == [2, 4]
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='with-sidebar'>{}</div>", "<div id=content class=has-sidebar>{}</div>", "<form>{}</form>",
+                                     "<form><div class=has-sidebar>{}</div></form>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_wrappers_do_not_hide_the_article(wrapper, article):
+    text = "<h1>Title</h1><p>A long first paragraph.</p><p>And one more.</p>"
+    around = "<div class=sidebar><p>Other news</p></div><div class=comments><article><p>A comment, longer than all of the text above it, but no article</p></article></div>"
+    want = "Title\n\nA long first paragraph.\n\nAnd one more."
+    if "<div>" in article:
+        around = "<div class=sidebar><p>Other news</p></div>"
+    for html in (wrapper.format(article.format(text) + around), article.format(wrapper.format(text)) + around):
+        assert html_text.main_text(f"<body><div>Site</div>{html}</body>" if "<div>" not in article else html, set(), set()) == want
+
+
 def test_broken_markup_is_read_in_one_pass():
     for html in ("<" * 50_000, "<a b=\"" * 5_000, "<div>" * 20_000 + "x", "<p>x<a href='y", "<!-- open"):
         assert isinstance(html_text.main_text(html, set(), set()), str)
