@@ -80,27 +80,36 @@ def restore(word: str, model: np.ndarray, swap: float = -1.0, repeat: float = -1
     """The likeliest plain spelling of a disguised word (Viterbi search of its character lattice).
 
     Three or more of one character may stand for one letter or two; each
-    look-alike for itself or its letters.  ``swap`` is the log probability of
-    writing a letter as a look-alike, ``repeat`` that of a letter too many.
+    look-alike for itself or its letters.  ``swap`` is the log
+    probability of writing a letter as a look-alike, ``repeat`` that of a
+    letter too many.
     """
     runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", word, re.S)]
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # Each state has its score and the way to it: the last piece of text and the way before.
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for char, length in runs:
-        options = ([(char, 0.0)] if char.isalpha() else []) + [(c, swap) for c in LOOKALIKES.get(char, "")]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
-        for letter, cost in options or [("", 0.0)]:
-            for n in ((length,) if length < 3 else (1, 2)) if letter else (0,):
-                total = cost * length + repeat * (length - n if letter else 0)
-                for (a, b), (score, text) in best.items():
-                    x, p, q = score + total, a, b
-                    for c in letter * n:
-                        k = _letter_class(c)
-                        x += model[p, q, k]
-                        p, q = q, k
-                    if (p, q) not in step or step[p, q][0] < x:
-                        step[p, q] = (x, text + letter * n)
+        letters = ([(char, 0.0)] if char.isalpha() else []) + [(c, swap) for c in LOOKALIKES.get(char, "")]
+        pieces = [(letter * n, cost * length + repeat * (length - n))
+                  for letter, cost in letters for n in ((length,) if length < 3 else (1, 2))]
+        if not pieces:
+            pieces.append(("", 0.0))
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for piece, cost in pieces:
+            classes = [_letter_class(c) for c in piece]
+            for (p, q), (score, way) in best.items():
+                x = score + cost
+                for k in classes:
+                    x += model[p, q, k]
+                    p, q = q, k
+                if (p, q) not in step or step[p, q][0] < x:
+                    step[p, q] = (x, (piece, way) if piece else way)
         best = step
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in best.items())[1]
+    way = max(((score + model[a, b, 0], way) for (a, b), (score, way) in best.items()), key=lambda x: x[0])[1]
+    out = []
+    while way:
+        out.append(way[0])
+        way = way[1]
+    return "".join(reversed(out))
 
 
 @dataclass
@@ -123,7 +132,7 @@ class ToxicityModel:
         found = self.words.get(word)
         if found is None:
             found = EDGES.sub("", word)
-            if len(found) <= 40 and SUSPECT.match(found):
+            if SUSPECT.match(found):
                 found = restore(found, self.letters)
             if len(self.words) >= CACHED_WORDS:
                 self.words.clear()
