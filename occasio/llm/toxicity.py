@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,8 +29,11 @@ DISGUISE = re.escape("".join(LOOKALIKES))
 
 #: A word with a look-alike before or after a letter, or a letter three times in a row.
 SUSPECT = re.compile(rf"(?=.*[^\W\d_])(?:.*[{DISGUISE}]|.*(.)\1\1)", re.S)
-#: Four or more single characters set apart by single separators.
-SPACED = re.compile(rf"(?<![^\s])(?:[^\W_]|[{DISGUISE}])(?:([ .*_-])(?:[^\W_]|[{DISGUISE}]))(?:\1(?:[^\W_]|[{DISGUISE}])){{2,}}(?=[\s.,;:?!]|$)")
+#: Separators that may stand within a word.
+GAPS = " .*_-"
+INNER_GAP = re.compile(r"[^\W_][.*_-]+[^\W_]")
+#: Three or more single characters set apart by single separators.
+SPACED = re.compile(rf"(?<![^\s])(?:[^\W_]|[{DISGUISE}])(?:([ .*_-])(?:[^\W_]|[{DISGUISE}]))(?:\1(?:[^\W_]|[{DISGUISE}]))+(?=[\s.,;:?!]|$)")
 EDGES = re.compile(r"^[^\w@$!|+(€£]+|[^\w]+$")
 
 #: Character classes of the model: 0 for a word's edge, 1-26 for a-z, 27 for other letters.
@@ -40,7 +43,7 @@ CACHED_WORDS = 300_000
 
 
 def _letter_class(char: str) -> int:
-    return ord(char) - 96 if "a" <= char <= "z" else 27
+    return ord(char) - 96 if "a" <= char <= "z" else 0 if char == " " else 27
 
 
 def _class_table() -> np.ndarray:
@@ -48,16 +51,21 @@ def _class_table() -> np.ndarray:
     return np.array([_letter_class(c) if c.isalpha() else 0 for c in map(chr, range(0x250))], np.int32)
 
 
+def character_counts_of(texts: Iterable[str]) -> np.ndarray:
+    """How often each three character classes follow each other in ``texts``: 28 x 28 x 28 numbers."""
+    classes, counts = _class_table(), np.zeros(CLASSES ** 3, np.int64)
+    for text in texts:
+        codes = np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), np.uint32)
+        c = np.where(codes < len(classes), classes[np.minimum(codes, len(classes) - 1)], 27)
+        counts += np.bincount((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], minlength=CLASSES ** 3) if len(c) > 2 else 0
+    return counts.reshape(CLASSES, CLASSES, CLASSES)
+
+
 def character_counts(docs: DataFrame) -> np.ndarray:
     """How often each three character classes follow each other in all texts: a table of 28 x 28 x 28."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, counts = _class_table(), np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            for text in batch["text"].dropna():
-                codes = np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), np.uint32)
-                c = np.where(codes < len(classes), classes[np.minimum(codes, len(classes) - 1)], 27)
-                counts += np.bincount((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], minlength=CLASSES ** 3) if len(c) > 2 else 0
+        counts = character_counts_of(text for batch in batches for text in batch["text"].dropna()).ravel()
         cells = np.nonzero(counts)[0]
         yield pd.DataFrame({"cell": cells, "n": counts[cells]})
 
@@ -76,13 +84,13 @@ def character_model(counts: np.ndarray) -> np.ndarray:
     return np.log(smoothed / smoothed.sum(2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray, swap: float = -1.0, repeat: float = -1.0) -> str:
-    """The likeliest plain spelling of a disguised word (Viterbi search of its character lattice).
+def restore(word: str, model: np.ndarray, swap: float = -1.0, repeat: float = -1.0, gap: float = -3.0) -> str:
+    """The likeliest plain spelling of a disguised word or phrase (Viterbi search of its character lattice).
 
     Three or more of one character may stand for one letter or two; each
-    look-alike for itself or its letters.  ``swap`` is the log
+    look-alike for itself or its letters; each separator for nothing or for the end of a word.  ``swap`` is the log
     probability of writing a letter as a look-alike, ``repeat`` that of a
-    letter too many.
+    letter too many, ``gap`` that of a separator within a word.
     """
     runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", word, re.S)]
     # Each state has its score and the way to it: the last piece of text and the way before.
@@ -91,7 +99,9 @@ def restore(word: str, model: np.ndarray, swap: float = -1.0, repeat: float = -1
         letters = ([(char, 0.0)] if char.isalpha() else []) + [(c, swap) for c in LOOKALIKES.get(char, "")]
         pieces = [(letter * n, cost * length + repeat * (length - n))
                   for letter, cost in letters for n in ((length,) if length < 3 else (1, 2))]
-        if not pieces:
+        if char in GAPS:
+            pieces = [("", gap), (" ", 0.0)]
+        elif not pieces:
             pieces.append(("", 0.0))
         step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for piece, cost in pieces:
@@ -121,27 +131,80 @@ class ToxicityModel:
     unmarked: float = 0.01
     words: dict[str, str] = field(default_factory=dict, repr=False)
     known: dict[str, float] = field(default_factory=dict, repr=False)
+    gaps: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"words": {}, "known": {}}
+        return self.__dict__ | {"words": {}, "known": {}, "gaps": {}}
 
     def plain(self, word: str) -> str:
-        """A word without punctuation at its ends, restored if it looks disguised."""
+        """A word without punctuation at its ends, restored if it looks disguised; it may turn out to be several."""
         if word.isalpha() and not SUSPECT.match(word):
             return word
         found = self.words.get(word)
         if found is None:
             found = EDGES.sub("", word)
-            if SUSPECT.match(found):
+            if SUSPECT.match(found) or INNER_GAP.search(found) or " " in found:
                 found = restore(found, self.letters)
             if len(self.words) >= CACHED_WORDS:
                 self.words.clear()
             self.words[word] = found
         return found
 
-    def split(self, text: str) -> list[str]:
-        """Lower-cased words; characters set apart are joined to one word."""
-        return SPACED.sub(lambda m: m[0].replace(m[1], ""), text.lower()).split()
+    def parted(self, left: str, right: str) -> bool:
+        """Whether two written words are likelier one, by the last two characters of one and the first two of the other."""
+        found = self.gaps.get((left, right))
+        if found is None:
+            plain = [LOOKALIKES.get(c, c)[0] for c in left + right]
+            found = all(c.isalpha() for c in plain) and all(any(c.isalpha() for c in side) for side in (left, right))
+            if found:
+                classes = [_letter_class(c) for c in plain]
+                a, b = [0, 0, *classes[:len(left)]][-2:]
+                after = [*classes[len(left):], *[0] * (2 - len(right))]
+
+                def score(letters: list[int]) -> float:
+                    p, q, x = a, b, 0.0
+                    for k in letters:
+                        x += self.letters[p, q, k]
+                        p, q = q, k
+                    return x
+
+                found = score(after) - 3 > score([0, *after])
+            if len(self.gaps) >= CACHED_WORDS:
+                self.gaps.clear()
+            self.gaps[left, right] = found
+        return found
+
+    def split(self, text: str, inside: bool = False) -> list[str]:
+        """Lower-cased words, and after them those that were written in parts.
+
+        Single characters set apart are read as words.  As their borders are
+        uncertain, ``inside`` adds all their stretches of 5 to 12 letters.
+        """
+        more: list[str] = []
+
+        def joined(m: re.Match) -> str:
+            if not any(c.isalpha() for c in m[0]):
+                return m[0]
+            found = restore(m[0], self.letters, gap=0.0)
+            letters = found.replace(" ", "")
+            more.append(letters)
+            if inside:
+                more.extend(letters[i:i + n] for n in range(5, 13) for i in range(len(letters) - n + 1))
+            return found
+
+        words = SPACED.sub(joined, text.lower()).split()
+        known, parted, start = self.gaps, self.parted, -1
+        for i, (a, b) in enumerate(zip(words, words[1:])):
+            key = a[-2:], b[:2]
+            found = known.get(key)
+            if parted(*key) if found is None else found:
+                start = i if start < 0 else start
+            elif start >= 0:
+                more.append(" ".join(words[start:i + 1]))
+                start = -1
+        if start >= 0:
+            more.append(" ".join(words[start:]))
+        return words + more
 
     def mark(self, word: str) -> float:
         """Probability that a text with this word is toxic, by the word's strongest feature; 0 if it has none."""
@@ -155,15 +218,15 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         clean = 1 - self.unmarked
-        for p in map(self.mark, set(self.split(text or ""))):
+        for p in map(self.mark, set(self.split(text or "", inside=True))):
             if p:
                 clean *= 1 - p
         return 1 - clean
 
 
-def features(word: str) -> list[str]:
-    """The word itself, and its beginnings with a trailing ``*``."""
-    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)] if len(word) > 2 else []
+def features(words: str) -> list[str]:
+    """Each word itself, and its beginnings with a trailing ``*``."""
+    return [f for word in words.split() if len(word) > 2 for f in (word, *(word[:n] + "*" for n in PREFIXES if len(word) > n))]
 
 
 def _surprise(toxic: float, clean: float, share: float) -> float:

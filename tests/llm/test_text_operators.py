@@ -229,7 +229,7 @@ def test_toxicity_learns_and_reads_disguises(spark, odd_docs):
     assert all(r[0] for r in predicted.collect())
     for text in ("you bl0rgf4ce", "$norkwit!", "snooooorkwit", "s n o r k w i t", "(s-n-o-r-k-w-i-t)".strip("()")):
         assert model.score(text) >= 0.5, text
-    for text in ("s" + "n" * 90 + "orkwit",):
+    for text in ("s" + "n" * 90 + "orkwit", "f o x b l o r g f a c e", "snor kwit", "blorg-face"):
         assert model.score(text) >= 0.5, text
     assert max(map(model.score, (None, "", "a quick brown fox", "7 dogs & 3 wizards"))) < 0.5
     kept = toxicity.reject_toxic(odd_docs, labels.limit(0))
