@@ -34,7 +34,10 @@ GAPS = " .*_-"
 INNER_GAP = re.compile(r"[^\W_][.*_-]+[^\W_]")
 #: Three or more single characters set apart by single separators.
 SPACED = re.compile(rf"(?<![^\s])(?:[^\W_]|[{DISGUISE}])(?:([ .*_-])(?:[^\W_]|[{DISGUISE}]))(?:\1(?:[^\W_]|[{DISGUISE}]))+(?=[\s.,;:?!]|$)")
-EDGES = re.compile(r"^[^\w@$!|+(€£]+|[^\w]+$")
+#: Punctuation around a word; look-alikes stay, as they may be its letters.
+EDGES = re.compile(r"^[^\w@$!|+(€£]+|(?<![^\w@$!|+(€£])[^\w@$!|+(€£]+$")
+#: Log probability that a look-alike at a word's edge is punctuation.
+PUNCTUATION = {"!": -0.5, "(": -0.5, "|": -2.0, "@": -4.0, "$": -4.0, "+": -4.0, "€": -4.0, "£": -4.0}
 
 #: Character classes of the model: 0 for a word's edge, 1-26 for a-z, 27 for other letters.
 CLASSES = 28
@@ -88,21 +91,24 @@ def restore(word: str, model: np.ndarray, swap: float = -1.0, repeat: float = -1
     """The likeliest plain spelling of a disguised word or phrase (Viterbi search of its character lattice).
 
     Three or more of one character may stand for one letter or two; each
-    look-alike for itself or its letters; each separator for nothing or for the end of a word.  ``swap`` is the log
+    look-alike for itself or its letters, or at the edges for punctuation; each
+    separator for nothing or for the end of a word.  ``swap`` is the log
     probability of writing a letter as a look-alike, ``repeat`` that of a
     letter too many, ``gap`` that of a separator within a word.
     """
     runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", word, re.S)]
+    first = next((i for i, (c, _) in enumerate(runs) if c not in PUNCTUATION), len(runs))
+    last = next((i for i in range(len(runs) - 1, -1, -1) if runs[i][0] not in PUNCTUATION), -1)
     # Each state has its score and the way to it: the last piece of text and the way before.
     best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
-    for char, length in runs:
+    for i, (char, length) in enumerate(runs):
         letters = ([(char, 0.0)] if char.isalpha() else []) + [(c, swap) for c in LOOKALIKES.get(char, "")]
         pieces = [(letter * n, cost * length + repeat * (length - n))
                   for letter, cost in letters for n in ((length,) if length < 3 else (1, 2))]
         if char in GAPS:
             pieces = [("", gap), (" ", 0.0)]
-        elif not pieces:
-            pieces.append(("", 0.0))
+        elif not pieces or char in PUNCTUATION and not first <= i <= last:
+            pieces.append(("", PUNCTUATION.get(char, 0.0)))
         step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for piece, cost in pieces:
             classes = [_letter_class(c) for c in piece]

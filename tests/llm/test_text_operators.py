@@ -229,8 +229,17 @@ def test_toxicity_learns_and_reads_disguises(spark, odd_docs):
     assert all(r[0] for r in predicted.collect())
     for text in ("you bl0rgf4ce", "$norkwit!", "snooooorkwit", "s n o r k w i t", "(s-n-o-r-k-w-i-t)".strip("()")):
         assert model.score(text) >= 0.5, text
-    for text in ("s" + "n" * 90 + "orkwit", "f o x b l o r g f a c e", "snor kwit", "blorg-face"):
+    # However long a word is, however it is parted, and whatever it ends in.
+    for text in ("s" + "n" * 90 + "orkwit", "f o x b l o r g f a c e", "snor kwit", "blorg-face", "snorkwi+", "5norkw!+", "blorgfac€"):
         assert model.score(text) >= 0.5, text
     assert max(map(model.score, (None, "", "a quick brown fox", "7 dogs & 3 wizards"))) < 0.5
     kept = toxicity.reject_toxic(odd_docs, labels.limit(0))
     assert kept.count() == 10 and kept.columns == odd_docs.columns
+
+
+def test_restored_spelling_ends_in_letters_or_punctuation():
+    counts = toxicity.character_counts_of(["you are an idiot and a dumbass", "the cat is fat"] * 50)
+    model = toxicity.ToxicityModel(toxicity.character_model(counts))
+    assert [model.plain(w) for w in ("dumba$$", "idi0+", "cat!", "(cat", "i" * 60 + "diot")] == ["dumbass", "idiot", "cat", "cat", "idiot"]
+    assert toxicity.restore("y o u a r e a n i d i o t", model.letters, gap=0.0) == "you are an idiot"
+    assert "id iot" in model.split("an id iot") and model.plain("id iot") == "idiot"
