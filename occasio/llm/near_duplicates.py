@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from xxhash import xxh64_intdigest
 
 from occasio.llm.common import lower_bytes, staged, table, word_chunks
@@ -81,6 +82,14 @@ def _literal(value: int) -> str:
     return "(-9223372036854775807L - 1L)" if value == -(1 << 63) else f"{value}L"
 
 
+def _members(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint once, with its smallest ``doc_id`` (``first_id``) and its ``component``."""
+    distinct = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    components = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    member = distinct.join(components, "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    return staged(member, "members")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -92,10 +101,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Copies share one fingerprint and are linked once for all of them.
     """
     prints = staged(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    components = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fp")
-    member = distinct.join(components, "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    member = staged(member, "members")
+    member = _members(prints, max_bits)
     first = staged(member.groupBy("component").agg(F.min("first_id").alias("component_id")), "groups")
     ids = staged(member.join(first, "component").select("fp", "component_id"), "group_ids")
     return prints.join(ids, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
@@ -104,14 +110,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def deduplicate(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep one document of each near-duplicate group, with all columns of ``docs``.
 
-    The one with the smallest ``doc_id`` stays; of repeated rows with that
-    id, one.  Rows without an id cannot be told apart by it: of those, one
-    row of each distinct text stays.
+    The one with the smallest ``doc_id`` stays, and one without an id only if
+    the group has no other.  A row is found again by its id and fingerprint,
+    so different texts may share an id or have none.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    keep = staged(groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
-    kept = docs.join(keep, docs["doc_id"].cast("long") == keep["kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null").dropDuplicates(["text"]))
+    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
+    # Each fingerprint's first row stands for it; the group keeps the first of those.
+    first = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fp")).alias("first")
+    keep = staged(_members(prints, max_bits).groupBy("component").agg(first).select(
+        F.col("first.first_id").alias("kept_id"), F.col("first.fp").alias("kept_fp")), "kept")
+
+    @pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.fromiter((simhash(t, shingle_words) for t in texts), np.uint64, len(texts)).view(np.int64))
+
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    rows = docs.select(row, F.col("doc_id").cast("long").alias("id"), fingerprint("text").alias("fp"))
+    kept = rows.join(keep, (F.col("fp") == F.col("kept_fp")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return kept.dropDuplicates(["fp"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

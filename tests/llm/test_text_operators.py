@@ -243,3 +243,10 @@ def test_restored_spelling_ends_in_letters_or_punctuation():
     assert [model.plain(w) for w in ("dumba$$", "idi0+", "cat!", "(cat", "i" * 60 + "diot")] == ["dumbass", "idiot", "cat", "cat", "idiot"]
     assert toxicity.restore("y o u a r e a n i d i o t", model.letters, gap=0.0) == "you are an idiot"
     assert "id iot" in model.split("an id iot") and model.plain("id iot") == "idiot"
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (words(60, seed) for seed in (11, 12, 13))
+    rows = [(1, a), (1, b), (2, a), (None, a), (None, b), (None, c), (None, c.upper()), (None, c)]
+    kept = near_duplicates.deduplicate(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == sorted([(1, a), (1, b), (0, c)])
