@@ -111,23 +111,21 @@ def deduplicate(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     """Keep one document of each near-duplicate group, with all columns of ``docs``.
 
     The one with the smallest ``doc_id`` stays, and one without an id only if
-    the group has no other.  A row is found again by its id and fingerprint,
-    so different texts may share an id or have none.
+    the group has no other.  Rows are told apart by a number of their own, so
+    different texts may share an id or have none.
     """
-    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
-    # Each fingerprint's first row stands for it; the group keeps the first of those.
-    first = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fp")).alias("first")
-    keep = staged(_members(prints, max_bits).groupBy("component").agg(first).select(
-        F.col("first.first_id").alias("kept_id"), F.col("first.fp").alias("kept_fp")), "kept")
-
     @pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.fromiter((simhash(t, shingle_words) for t in texts), np.uint64, len(texts)).view(np.int64))
 
+    # Rows are stored once, with a number of their own; which of them stay is decided without their texts.
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    rows = docs.select(row, F.col("doc_id").cast("long").alias("id"), fingerprint("text").alias("fp"))
-    kept = rows.join(keep, (F.col("fp") == F.col("kept_fp")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return kept.dropDuplicates(["fp"]).select("row.*")
+    rows = staged(docs.select(row, F.col("doc_id").cast("long").alias("doc_id"), fingerprint("text").alias("fp"),
+                              F.monotonically_increasing_id().alias("number")), "numbered_rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fp", "number")
+    firsts = rows.groupBy("fp").agg(F.min(order).alias("first"))
+    keep = firsts.join(_members(rows.select("doc_id", "fp"), max_bits), "fp").groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(staged(keep.select("first.number"), "kept"), "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
