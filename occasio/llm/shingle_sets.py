@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ _RANDOM = np.random.default_rng(42)
 FACTORS = _RANDOM.integers(0, 1 << 63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = _RANDOM.integers(0, 1 << 63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 WORD_HASHES = 200_000
+#: Sets of a large group that are compared at once with as many others.
+BLOCK_SETS = 500
 
 
 class _WordHashes(dict):
@@ -138,63 +141,98 @@ def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int = 3) -> Dat
     return found.join(wanted.select("content", "set_id"), "content").dropDuplicates(["set_id"]).select("set_id", "shingles")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+def _alike(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets are alike enough; sizes and sketches rule out most others."""
     differing = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_LONGS))
 
     def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
         return df.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    alike = staged(pairs.join(side(sets, "a", "n_shingles", "sketch"), "a").join(side(sets, "b", "n_shingles", "sketch"), "b").where(
+    likely = staged(pairs.join(side(sets, "a", "n_shingles", "sketch"), "a").join(side(sets, "b", "n_shingles", "sketch"), "b").where(
         f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)").where(
-        f"{differing} <= {most_odd_bits(percent)}").select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("n")), "alike")
-    ids = alike.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = staged(sets.select("set_id", "doc_id", "content").join(ids, "set_id", "left_semi"), "wanted_sets")
-    full = staged(full_sets(docs, wanted, shingle_words), "full_sets")
+        f"{differing} <= {most_odd_bits(percent)}").select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("n")), "likely")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return alike.join(side(full, "a", "shingles"), "a").join(side(full, "b", "shingles"), "b").where(
+    return likely.join(side(full, "a", "shingles"), "a").join(side(full, "b", "shingles"), "b").where(
         100 * both >= percent * (F.col("n") - both)).select("a", "b")
 
 
+def links_within(shingles: list[np.ndarray], far: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one that it is connected with, by links that have a set of ``far`` at one end."""
+    sizes = np.array([len(s) for s in shingles])
+    _, element, times = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(times > 1) - 1
+    owner, element = owner[times[element] > 1], common[element[times[element] > 1]]
+    rows, both = np.flatnonzero(far), np.zeros((int(far.sum()), len(sizes)), np.float32)
+    width = max(1, 4_000_000 // len(sizes))
+    for start in range(0, int(common[-1]) + 1, width):
+        has = np.zeros((len(sizes), width), np.float32)
+        part = (element >= start) & (element < start + width)
+        has[owner[part], element[part] - start] = 1
+        both += has[rows] @ has.T
+    linked = 100 * both >= percent * (sizes[rows][:, None] + sizes[None, :] - both)
+    first, before = np.arange(len(sizes)), None
+    while before is None or (first != before).any():
+        before = first.copy()
+        for row, others in zip(rows, linked):
+            first[others] = first[row] = first[others].min(initial=first[row])
+    return first
+
+
+def _links_of_far(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of each hub's group, if one of both isn't linked with the hub.
+
+    ``members`` has ``hub``, ``set_id``, ``far`` and the group's size ``n``.
+    Large groups are cut into blocks, and every two blocks meet in one task,
+    which returns no more links than it has sets.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_SETS)
+    own = F.pmod(F.xxhash64("set_id"), blocks)
+    dealt = members.select("hub", "set_id", "far", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).where(
+        F.col("own") != F.col("other")).unionByName(members.where(blocks == 1).select("hub", "set_id", "far", F.lit(0).alias("own"), F.lit(0).alias("other")))
+    dealt = dealt.select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "set_id", "far")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                shingles = batch.column("shingles")
+                ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+                for i, (block, set_id, far) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("block", "set_id", "far")))):
+                    yield block, set_id, far, values[ends[i]:ends[i + 1]]
+
+        for _, block in groupby(rows(), key=lambda row: row[0]):
+            _, ids, far, sets = zip(*block)
+            ids, far = np.array(ids), np.array(far)
+            if far.any() and len(ids) > 1:
+                first = ids[links_within(list(sets), far, percent)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first != ids]), pa.array(first[first != ids])], ["a", "b"])
+
+    return dealt.join(full, "set_id").select("block", "set_id", "far", "shingles").repartition("block").sortWithinPartitions(
+        "block").mapInArrow(run, "a long, b long")
+
+
 def set_components(docs: DataFrame, sets: DataFrame, percent: int = 85, shingle_words: int = 3) -> DataFrame:
     """``node`` and ``component`` of each set that is linked with another.
 
-    A group holds the sets that share a band.  Each round compares a few of
-    its sets with all others that aren't connected with them yet, and takes
-    them out; a group is done when all that is left is connected.  So every
-    two sets of a group are compared or connected, but a large group of near
-    copies costs little more than one comparison for each copy.
+    Sets that share a band form a group, and its hub is the set that shares
+    most bands with others: of a text and its edited copies, mostly the text.
+    Every set is compared with its hubs.  Two sets of a group that are both
+    linked with the hub are connected; all others are compared in blocks.
     """
     members = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(members.join(shared, "band"), "band_members")
-    links, compared, components, chosen = None, None, None, 1
-    while True:
-        if components is None:
-            rows = members.withColumn("component", F.col("set_id"))
-        else:
-            rows = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-                "band", "set_id", F.coalesce("component", "set_id").alias("component"))
-        rows = staged(rows, "band_rows")
-        groups = rows.groupBy("band").agg(F.min("set_id").alias("first"), F.count("*").alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).where("low < high").select("band", "first", "n")
-        drawn = F.pmod(F.xxhash64("band", "set_id"), F.col("n")) < chosen - 1
-        rows = staged(rows.join(groups, "band").select("band", "set_id", "component", (drawn | (F.col("set_id") == F.col("first"))).alias("drawn")),
-                      "open_rows")
-        if rows.isEmpty():
-            break
-        one = rows.where("drawn").select("band", F.col("set_id").alias("one"), F.col("component").alias("of_one"))
-        pairs = one.join(rows, "band").where("component <> of_one").select(
-            F.least("one", "set_id").alias("a"), F.greatest("one", "set_id").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = staged(_linked(pairs, sets, docs, percent, shingle_words), "links")
-        links = found if links is None else links.union(found)
-        components = staged(connected_components(links), "components")
-        members, chosen = rows.where("not drawn").select("band", "set_id"), chosen * 8
-    return components if components is not None else members.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
+    degree = members.groupBy("set_id").agg(F.sum("n").alias("degree"))
+    hubs = members.join(degree, "set_id").groupBy("band").agg(F.max_by("set_id", F.struct("degree", "set_id")).alias("b"))
+    pairs = staged(members.join(hubs, "band").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct(), "pairs")
+    wanted = sets.select("set_id", "doc_id", "content").join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+    full = staged(full_sets(docs, staged(wanted, "wanted_sets"), shingle_words), "full_sets")
+    links = staged(_alike(pairs, sets, full, percent), "links")
+
+    near = pairs.join(links.withColumn("near", F.lit(True)), ["a", "b"], "left").select(
+        F.col("a").alias("set_id"), F.col("b").alias("hub"), F.col("near").isNull().alias("far"))
+    groups = near.groupBy("hub").agg(F.count("*").alias("n"), F.count_if("far").alias("n_far")).where("n > 1 and n_far > 0").select("hub", "n")
+    others = staged(_links_of_far(staged(near.join(groups, "hub"), "group_members"), full, percent), "links_of_far")
+    return connected_components(links.union(others))
 
 
 def similar_documents(docs: DataFrame, percent: int = 85, shingle_words: int = 3) -> DataFrame:

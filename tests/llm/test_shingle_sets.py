@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from occasio.llm import shingle_sets
 from occasio.llm.common import table
@@ -42,7 +43,9 @@ def groups(df):
     return sorted(((r.doc_id, r.n_shingles, r.component_id) for r in rows), key=str)
 
 
-def test_made_up_texts(spark):
+@pytest.mark.parametrize("block", [20, 500])
+def test_made_up_texts(spark, block, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "BLOCK_SETS", block)
     rng = random.Random(1)
     words = [f"w{i}" for i in range(300)]
     base = [rng.choice(words) for _ in range(120)]
