@@ -22,7 +22,7 @@ from occasio.llm.common import staged, word_chunks
 LETTER_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0xC0 else 0x20 for b in range(256))
 
 #: A task hands over its counts when it holds so many words.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 #: Windows are at most so long.  Groups with more rows than this are split into windows of one letter.
 WINDOW, GROUP_ROWS = 16, 50_000
 #: An automaton starts anew beyond this number of states.
