@@ -25,8 +25,8 @@ LETTER_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or
 WORDS_AT_ONCE = 100_000
 #: Windows are at most so long.  Groups with more rows than this are split into windows of one letter.
 WINDOW, GROUP_ROWS = 16, 50_000
-#: An automaton starts anew beyond this number of states.
-STATES_AT_ONCE = 200_000
+#: An automaton starts anew beyond this number of states, or of pairs of states that were compared.
+STATES_AT_ONCE = 20_000
 
 
 def letter_runs(text: str | None) -> Iterator[list[bytes]]:
@@ -149,7 +149,7 @@ def near_words(words: DataFrame, min_length: int = 6) -> DataFrame:
                 inner[text].append((word, n))
             if len(inner) < 2:
                 continue
-            if len(acceptor.states) > STATES_AT_ONCE:
+            if max(len(acceptor.states), len(acceptor.both)) > STATES_AT_ONCE:
                 acceptor = Acceptor()
             found = [(a, b) for one, other in acceptor.pairs(acceptor.add(inner)) for a in inner[one] for b in inner[other]]
             found += [(b, a) for a, b in found]
