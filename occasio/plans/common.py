@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from occasio.operators.views import review_view, split_by_date
 from occasio.session import fresh_dir, path_exists
+from occasio.sources import store
 from occasio.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -90,6 +91,13 @@ def stage_table(spark: SparkSession, base_dir: str, name: str, build: Callable[[
     return spark.read.parquet(path)
 
 
+def fitted_table(spark: SparkSession, base_dir: str, name: str, fit: Callable[[], DataFrame]) -> DataFrame:
+    """Fitted parameters, stored by name: later runs and other sessions load them as long as the input tables are the same."""
+    stored_name, made_from = store.input_name(base_dir, name), repr(_input_signature(spark, base_dir))
+    found = store.current(spark, stored_name, made_from)
+    return store.publish(fit(), stored_name, made_from) if found is None else found
+
+
 def stage_model(spark: SparkSession, base_dir: str, name: str, fit: Callable[[], object], loader: Callable[[str], object]):
     """Fit and save a model once per session and input state; later calls load the saved model."""
     key = (spark.sparkContext.applicationId, "model:" + name, base_dir, _input_signature(spark, base_dir))

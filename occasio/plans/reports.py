@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from occasio.functions.measures import size_numeric
 from occasio.operators import audit, overrides, phrases, sketches
 from occasio.operators.views import one_per_review
-from occasio.plans.common import rental, write_table
+from occasio.plans.common import rental
 from occasio.plans.catalog import _sql_list
 from occasio.plans.sql import fill
 from occasio.plans.standardize import CLEAN_TEXT
+from occasio.sources import store
 from occasio.sources.tables import REQUIRED, read_raw, read_table
 
 AUDITED_TABLES = ("rental_reviews", "fit_reviews", "articles", "rating_overrides", "label_seeds")
@@ -102,10 +103,14 @@ def corrected_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_rating_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge corrected ratings into the review table keyed by review id; writes the table."""
+    """Merge the reviews and their corrected ratings into the stored review table, by review id.
+
+    The same merge again changes nothing.  Only reviews of the input are returned.
+    """
     merged = corrected_reviews(spark, base_dir)
-    table = write_table(spark, merged, "reviews_corrected")
-    return table.select("review_id", "user_id", "item_id", "rating", "overridden")
+    table = store.merge(merged, store.input_name(base_dir, "reviews_corrected"), "review_id")
+    ids = rental(spark, base_dir).select(F.col("review_id").alias("id"))
+    return table.join(ids, F.col("review_id").eqNullSafe(F.col("id")), "left_semi").select("review_id", "user_id", "item_id", "rating", "overridden")
 
 
 APPLY_RATING_OVERRIDES_SQL = """

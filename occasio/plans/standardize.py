@@ -15,7 +15,7 @@ from occasio.functions.text import WORD_CHAR, clean_review_text as clean_text_ex
 from occasio.functions.measures import WHITESPACE
 from occasio.operators import catalog, transforms
 from occasio.operators.views import distinct_reviews, one_per_review
-from occasio.plans.common import fit_source, rental, write_table
+from occasio.plans.common import fit_source, fitted_table, rental
 from occasio.plans.sql import HEIGHT_CM, HEIGHT_PARTS, fill, trim_ws
 from occasio.sources.tables import read_table
 
@@ -221,9 +221,9 @@ SELECT source, review_id, (height_cm - st.mh) / st.sh AS height_z, (size_numeric
 
 
 def minmax_scale_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Numeric size scaled to 0-10 with the rental range; the fitted range is written for later runs."""
+    """Numeric size scaled to 0-10 with the rental range, which is stored for later runs."""
     df = both_sources(spark, base_dir, "size").select("source", "review_id", M.size_numeric(F.col("size")).alias("size_numeric"))
-    params = write_table(spark, transforms.fit_minmax(df.where(F.col("source") == "rental"), "size_numeric"), "size_range")
+    params = fitted_table(spark, base_dir, "size_range", lambda: transforms.fit_minmax(df.where(F.col("source") == "rental"), "size_numeric"))
     rental_scaled = transforms.apply_minmax(F.col("size_numeric"), params)
     fit_scaled = transforms.apply_minmax(F.col("size_numeric"), params, clip=True)
     return df.withColumn("size_scaled", F.when(F.col("source") == "rental", rental_scaled).otherwise(fit_scaled))

@@ -9,46 +9,49 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from occasio.sources.records import read_records
+
 # Tokens that stand for a missing value in exported CSV files.
 NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>")
 
-_CORRUPT = "_corrupt_record"
-
 # Spark's CSV writer strips the ends of values unless told otherwise.
 KEEP_WHITESPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
-                   columns: Iterable[str] | None = None, tolerant: bool = False) -> DataFrame:
-    """Read a header CSV with a declared schema.
+                   columns: Iterable[str] | None = None, tolerant: bool = False, null_tokens: Iterable[str] = ("",)) -> DataFrame:
+    """Read header CSV files with a declared schema, whose names the headers must have.
 
-    Quoted fields may span lines.  Missing-value tokens become NULL.  With
-    ``tolerant``, rows with more fields than the header are dropped and short
-    rows are padded with NULL; otherwise a malformed row fails the read.
+    Quoted fields may span lines.  Fields that equal one of ``null_tokens``
+    become NULL; all other text stays as it is.  With ``tolerant``, records
+    with more fields than the schema are skipped, short ones are padded with
+    NULL and values of another type become NULL; otherwise each fails the read.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("encoding", encoding))
+    names = F.array(*[F.lit(name) for name in schema.names])
+    size = F.size("fields")
+    checked = F.when(F.col("header"), F.when(F.col("fields") == names, False).otherwise(_failure("unexpected header in ", F.col("file"))))
     if tolerant:
-        full = T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType())])
-        df = (reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
-              .option("enforceSchema", True).schema(full).csv(path))
-        n_fields = len(schema.fields)
-        # A corrupt record with more delimiters outside quotes than the header is an over-long row.
-        unquoted = F.regexp_replace(F.col(_CORRUPT), r'"(?:[^"]|"")*+"', "")
-        too_long = F.col(_CORRUPT).isNotNull() & (F.size(F.split(unquoted, ",")) > n_fields)
-        df = df.where(~too_long).drop(_CORRUPT)
+        checked = checked.otherwise(size <= len(schema))
     else:
-        df = reader.option("mode", "FAILFAST").schema(schema).csv(path)
-    for field in schema.fields:
-        if isinstance(field.dataType, T.StringType):
-            df = df.withColumn(field.name, F.when(~F.col(field.name).isin(*NA_TOKENS), F.col(field.name)))
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+        checked = checked.when(size == len(schema), True).otherwise(_failure("record with missing or additional fields in ", F.col("file")))
+    records = read_records(spark, path, encoding).where(checked)
+    kept = list(columns) if columns is not None else schema.names
+
+    def value(name: str) -> Column:
+        field = F.get("fields", F.lit(schema.names.index(name)))
+        field = F.when(~field.isin(*null_tokens), field)
+        kind = schema[name].dataType
+        return (field.try_cast(kind) if tolerant else field.cast(kind)).alias(name)
+
+    return records.select(*map(value, kept))
+
+
+def _failure(message: str, detail: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(message), detail)).cast("boolean")
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

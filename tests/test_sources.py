@@ -1,5 +1,6 @@
 """CSV exchange, column naming and the wide matrix round trip."""
 
+import csv as python_csv
 import os
 import tempfile
 
@@ -37,12 +38,38 @@ def test_csv_read_quotes_newlines_latin1_and_bad_rows(spark):
         fh.write(text.encode("latin-1"))
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("height", T.StringType()),
                            T.StructField("note", T.StringType())])
-    rows = {r["id"]: r for r in csv.read_csv_table(spark, path, schema, "ISO-8859-1", tolerant=True).collect()}
+    rows = {r["id"]: r for r in csv.read_csv_table(spark, path, schema, "ISO-8859-1", tolerant=True, null_tokens=csv.NA_TOKENS).collect()}
     assert rows[1]["height"] == "5' 8\"" and rows[1]["note"] == "two\nlines"
     assert rows[2]["height"] is None and rows[2]["note"] == "café"
     assert 3 not in rows and rows[4]["note"] is None
 
 
+@pytest.mark.parametrize("block", ["20b", "128m"])
+def test_csv_records_survive_any_split(spark, block):
+    # Made-up fields for the test, with all that needs quotes; small blocks cut most records.
+    rows = [("1", 'say ""'.replace('""', '"hi"'), "a\nb\r\nc\n\n\nd" * 5), ("2", " NA\t", "x,y\\"), ("3", None, "\r"), ("4", "\n" * 70, "é\u2028日"), ("5", "", '"'),
+            ("6", "\u00a0", None)] * 3
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "a", "b")])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("one", "two"):
+        with open(os.path.join(folder, name + ".csv"), "w", newline="", encoding="utf-8") as file:
+            writer = python_csv.writer(file, lineterminator="\n")
+            writer.writerow(schema.names)
+            writer.writerows(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        got = [tuple(r) for r in csv.read_csv_table(spark, folder, schema).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got, key=str) == sorted(([tuple(v or None for v in r) for r in rows] * 2), key=str)
+    other = T.StructType([*schema.fields[:2], T.StructField("c", T.StringType())])
+    with pytest.raises(Exception, match="unexpected header"):
+        csv.read_csv_table(spark, folder, other).collect()
+    with pytest.raises(Exception, match="unexpected header|additional fields"):
+        csv.read_csv_table(spark, folder, T.StructType(schema.fields[:2])).collect()
+
+
 def test_matrix_round_trip(spark):
     means = spark.createDataFrame([("c1", "p1", 7.5), ("c1", "p2", 0.1 + 0.2), ("c2", "p2", 10.0)],
                                   "context string, product_code string, mean_rating double")
