@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from occasio.functions.text import tokens
-from occasio.operators.ranking import broadcast_if_small
+from occasio.operators.ranking import broadcast_if_small, top_k
 
 EMBED_DIM = 384
 HASH_SEED = 42
@@ -105,6 +106,42 @@ def context_centroids(history: DataFrame, embeddings: DataFrame, dim: int = EMBE
                       F.coalesce(F.col("centroid"), F.col("segment_centroid"), zero).alias("centroid"))
 
 
+def nearest_items(centroids: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int = 4096, block_contexts: int = 1024) -> DataFrame:
+    """For each context the ``k`` products whose vectors have the highest cosine to its centroid, among all.
+
+    ``centroids`` has ``context`` and ``centroid``, ``vectors`` has
+    ``product_code`` and ``embedding``, all equally long.  Ties go by product
+    code; a zero vector scores 0, a context with a zero centroid gets no rows.
+
+    Both sides are dealt into blocks.  Two blocks meet in one task, which
+    passes on ``k`` products for each of its contexts, so no pairs are stored.
+    """
+    centroids = centroids.where(F.exists("centroid", lambda x: x != 0))
+    n, m = (max(1, -(-table.count() // rows)) for table, rows in ((vectors, block_rows), (centroids, block_contexts)))
+
+    def deal(table: DataFrame, key: str, blocks: int, own: str, others: int, other: str) -> DataFrame:
+        return table.select("*", F.pmod(F.xxhash64(key), F.lit(blocks)).alias(own), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
+    def best(contexts: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(contexts) and len(products):
+            a, b = (np.stack(column.to_numpy()).astype(float) for column in (contexts["centroid"], products["embedding"]))
+            norms = np.linalg.norm(b, axis=1)
+            # Rounded, so that equal vectors tie whatever the order of the additions.
+            scores = np.round((a / np.linalg.norm(a, axis=1)[:, None]) @ (b / np.where(norms > 0, norms, 1)[:, None]).T, 12)
+            codes = products["product_code"].to_numpy()
+            for context, row in zip(contexts["context"], scores):
+                top = np.flatnonzero(row >= np.partition(row, -min(k, len(row)))[-min(k, len(row))])
+                top = sorted(top, key=lambda i: (-row[i], codes[i]))[:k]
+                found += [(context, codes[i], row[i]) for i in top]
+        return pd.DataFrame(found, columns=["context", "product_code", "style_score"])
+
+    met = deal(centroids.select("context", "centroid"), "context", m, "c", n, "p").groupBy("c", "p").cogroup(
+        deal(vectors.select("product_code", "embedding"), "product_code", n, "p", m, "c").groupBy("c", "p"))
+    found = met.applyInPandas(best, "context string, product_code string, style_score double")
+    return top_k(found, ["context"], F.desc("style_score"), k)
+
+
 def style_scores(pairs: DataFrame, centroids: DataFrame, embeddings: DataFrame) -> DataFrame:
     """Cosine of each candidate (context, product) to its context centroid; 0 without vectors."""
     cents = centroids.select("context", "centroid")

@@ -53,12 +53,17 @@ LABEL_SEEDS = T.StructType([
     T.StructField("position", I), T.StructField("label", S), T.StructField("seed_text", S),
 ])
 
+ITEM_PRODUCTS = T.StructType([
+    T.StructField("link_id", L), T.StructField("item_id", S), T.StructField("product_code", S),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "rental_reviews": RENTAL_REVIEWS,
     "fit_reviews": FIT_REVIEWS,
     "articles": ARTICLES,
     "rating_overrides": RATING_OVERRIDES,
     "label_seeds": LABEL_SEEDS,
+    "item_products": ITEM_PRODUCTS,
 }
 
 # Columns a table must carry for the jobs to run; everything else is optional.
@@ -71,6 +76,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "articles": ("article_id", "product_code", "prod_name", "product_type_name", "detail_desc"),
     "rating_overrides": ("user_id", "item_id", "rating"),
     "label_seeds": ("position", "label", "seed_text"),
+    "item_products": ("link_id", "item_id", "product_code"),
 }
 
 
