@@ -39,21 +39,16 @@ def fill_missing_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return filled.select("review_id", "rating", "predicted_rating", "rating_filled")
 
 
-def _matrix_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_context_item_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the context-by-product matrix of mean ratings as wide CSV; returns where it is and its size."""
     means = scoring.context_item_means(rated_with_context(reviews(spark, base_dir)))
-    # Written once: each block of the matrix reads the means again.
+    # Written once: the header and the rows read the means again.
     return matrix.write_matrix(write_table(spark, means, "context_item_means"), fresh_dir(spark, "context_item_matrix"))
 
 
-def build_context_item_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the context-by-product matrix of mean ratings (wide CSV blocks); returns the manifest."""
-    return _matrix_paths(spark, base_dir)
-
-
 def matrix_to_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the written matrix back as long (context, product, mean rating) scores."""
-    manifest = _matrix_paths(spark, base_dir)
-    return matrix.read_matrix(spark, [r["path"] for r in manifest.collect()])
+    return matrix.read_matrix(spark, build_context_item_matrix(spark, base_dir).first()["path"])
 
 
 def evaluate_mean_recommender(spark: SparkSession, base_dir: str) -> DataFrame:

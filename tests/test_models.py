@@ -73,3 +73,21 @@ def test_ranker_learns_planted_signal(spark):
     imp = ranker.importances(spark, model).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
     assert {r["feature"] for r in imp if r["rank"] <= 2} == {"cf_rating_score", "cbf_style_score"}
+
+
+def test_boosting_adds_trees_until_patience_ends(spark):
+    rng = random.Random(4)
+    cells = [(float(a), float(b), a * b / 4 + (3.0 if a > 5 else 0.0)) for a in range(10) for b in range(10)]
+    rows = [(*rng.choice(cells), rng.random()) for _ in range(1500)]
+    df = spark.createDataFrame([(a, b, y + rng.gauss(0, 1), u < 0.2) for a, b, y, u in rows], "a double, b double, label double, is_validation boolean")
+    preset = ranker.RankerPreset(step_size=0.3, max_depth=3, max_iter=60, patience=5)
+    fitted = ranker.boost(df, preset, ("a", "b"))
+    best = min(range(len(fitted.history)), key=fitted.history.__getitem__)
+    assert fitted.model.getNumTrees == best + 1 > 3
+    assert len(fitted.history) - 1 - best >= 5 or len(fitted.history) == 61
+    # The constant first tree, then errors that fall; the model gives the recorded error.
+    held_out = [r.label for r in df.where("is_validation").collect()]
+    mean = df.where("not is_validation").agg(F.avg("label")).first()[0]
+    assert fitted.history[0] == pytest.approx(sum((y - mean) ** 2 for y in held_out) / len(held_out))
+    error = ranker.predict(fitted.model, df.where("is_validation"), ("a", "b")).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
+    assert error == pytest.approx(fitted.history[best]) and error < 0.3 * fitted.history[0]

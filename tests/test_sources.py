@@ -70,14 +70,17 @@ def test_csv_records_survive_any_split(spark, block):
         csv.read_csv_table(spark, folder, T.StructType(schema.fields[:2])).collect()
 
 
-def test_matrix_round_trip(spark):
-    means = spark.createDataFrame([("c1", "p1", 7.5), ("c1", "p2", 0.1 + 0.2), ("c2", "p2", 10.0)],
-                                  "context string, product_code string, mean_rating double")
+@pytest.mark.parametrize("contexts_per_file", [2, 1000])
+def test_matrix_round_trip(spark, contexts_per_file, monkeypatch):
+    monkeypatch.setattr(matrix, "CONTEXTS_PER_FILE", contexts_per_file)
+    # One column for each of 6,000 products; made-up names, some of which need quotes.
+    rows = [(f"c{i % 5}", f"p{i:04}", i / 7) for i in range(6000)] + [("c1", 'a "b", c', 0.1 + 0.2), ("x,\ny", "p0000", 10.0), ("x,\ny", "é", 2.0)]
+    means = spark.createDataFrame(rows, "context string, product_code string, mean_rating double")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    manifest = matrix.write_matrix(means, folder + "/m", max_columns=1)
-    assert sum(r["n_products"] for r in manifest.collect()) == 2
-    back = matrix.read_matrix(spark, [r["path"] for r in manifest.collect()])
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in means.collect())
+    assert tuple(matrix.write_matrix(means, folder + "/m").first())[1:] == (6, 6002)
+    assert sorted(tuple(r) for r in matrix.read_matrix(spark, folder + "/m").collect()) == sorted(rows)
+    matrix.write_matrix(means.limit(0), folder + "/empty")
+    assert matrix.read_matrix(spark, folder + "/empty").count() == 0
 
 
 def test_arrange_and_coerce(spark):
