@@ -1,9 +1,10 @@
 """Ratings from review text: three sentiment probabilities mapped to 0-10.
 
 ``rating = round((p_positive - p_negative + 1) * 5, 2)``; blank text gives
-NULL.  The default scorer is a small lexicon (word counts as logits) written
-in native functions; a pretrained sentiment model can be supplied instead and
-runs in Arrow batches on the executors, only over the rows that need it.
+NULL.  ``fit`` learns from rated reviews how their texts express a rating.
+Without any, the default scorer is a small lexicon (word counts as logits)
+written in native functions; a pretrained sentiment model can be supplied
+instead and runs in Arrow batches on the executors, only over the rows that need it.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from occasio.functions.text import tokens
+from occasio.functions.text import ngrams, tokens
 
 # Lexicon stand-in for a sentiment model: words that signal a positive or a
 # negative review of a rented or bought garment.
@@ -84,3 +88,40 @@ def fill_ratings(df: DataFrame, text_col: str = "review_text", rating_col: str =
     rest = df.where(~needs).withColumn("predicted_rating", F.lit(None).cast("double"))
     both = todo.unionByName(rest)
     return both.withColumn("rating_filled", F.coalesce(F.col(rating_col), F.col("predicted_rating")))
+
+
+CLASSES = ("negative", "neutral", "positive")
+TERM_SLOTS = 1 << 16
+
+
+def _with_terms(df: DataFrame, text_col: str) -> DataFrame:
+    """Add the words and two-word phrases of a text as ``terms``."""
+    words = tokens(F.lower(text_col))
+    return df.withColumn("terms", words).withColumn("terms", F.concat("terms", ngrams(F.col("terms"), 2)))
+
+
+def fit(rated: DataFrame, text_col: str = "review_text", rating_col: str = "rating", regularisation: float = 0.005) -> PipelineModel:
+    """Learn the probabilities of a negative, neutral and positive text from rated ones.
+
+    A rating between two classes counts for both, by its distance: 8 of 10 is
+    six tenths positive and four tenths neutral.  So the expected rating of
+    the predicted probabilities is the one that reviewers gave.
+    """
+    lean = F.least(F.greatest(F.col(rating_col) / 5 - 1, F.lit(-1.0)), F.lit(1.0))
+    parts = F.array(F.struct(F.when(lean < 0, 0.0).otherwise(2.0).alias("class"), F.abs(lean).alias("weight")),
+                    F.struct(F.lit(1.0).alias("class"), (1 - F.abs(lean)).alias("weight")))
+    usable = rated.where(F.col(rating_col).isNotNull() & ~is_blank(F.col(text_col))).select(F.col(text_col).alias("text"), F.explode(parts).alias("part"))
+    # One empty text of each class, so that the model knows all three whatever the ratings.
+    empty = rated.sparkSession.createDataFrame([("", float(i), 1.0) for i in range(len(CLASSES))], "text string, class double, weight double")
+    rows = _with_terms(usable.select("text", "part.*").where("weight > 0").unionByName(empty), "text")
+    terms = HashingTF(inputCol="terms", outputCol="term_vector", numFeatures=TERM_SLOTS, binary=True)
+    classes = LogisticRegression(featuresCol="term_vector", labelCol="class", weightCol="weight", family="multinomial", regParam=regularisation,
+                                 standardization=False, maxIter=60, probabilityCol="class_probability", rawPredictionCol="class_score", predictionCol="likeliest")
+    return PipelineModel([terms, classes.fit(terms.transform(rows))])
+
+
+def predict(model: PipelineModel, df: DataFrame, text_col: str = "review_text") -> DataFrame:
+    """Add ``negative``, ``neutral``, ``positive`` and ``predicted_rating`` (0 to 10), from the text alone."""
+    scored = model.transform(_with_terms(df, text_col)).withColumn("p", vector_to_array("class_probability"))
+    named = scored.select(*df.columns, *[F.col("p")[i].alias(name) for i, name in enumerate(CLASSES)])
+    return named.withColumn("predicted_rating", F.round((F.col("positive") - F.col("negative") + 1) * 5, 2))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occasio.operators import evaluation, ranker, ranking, scoring, sentiment
 from occasio.operators.sampling import assign_folds, split_validation
-from occasio.operators.views import one_per_review, rated_with_context, split_by_date
+from occasio.operators.views import is_train, one_per_review, rated_with_context, split_by_date
 from occasio.plans.analytics import context_scores, train_means
-from occasio.plans.common import rental, reviews, write_table
+from occasio.plans.common import fitted_table, rental, reviews, write_table
 from occasio.session import fresh_dir
 from occasio.sources import matrix
 
@@ -32,6 +33,23 @@ def sentiment_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
                          "sentiment_rating")
 
 
+def sentiment_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """The model learned from the rated reviews of the training period, stored for later runs."""
+    def fit() -> DataFrame:
+        train = one_per_review(rental(spark, base_dir)).where(is_train()).select("review_text", "rating")
+        path = fresh_dir(spark, "models", "sentiment")
+        sentiment.fit(write_table(spark, train, "sentiment_rows")).write().save(path)
+        return spark.createDataFrame([(path,)], "path string")
+
+    return PipelineModel.load(fitted_table(spark, base_dir, "sentiment_model", fit).first()["path"])
+
+
+def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings of the test period's reviews, predicted from their texts by a model of the earlier ones."""
+    rows = one_per_review(rental(spark, base_dir)).where(~is_train() & ~sentiment.is_blank(F.col("review_text")))
+    return sentiment.predict(sentiment_model(spark, base_dir), rows.select("review_id", "rating", "review_text")).drop("review_text")
+
+
 def fill_missing_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental reviews with missing ratings predicted from their text; the filled table is written."""
     rows = one_per_review(rental(spark, base_dir))

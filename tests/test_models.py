@@ -91,3 +91,18 @@ def test_boosting_adds_trees_until_patience_ends(spark):
     assert fitted.history[0] == pytest.approx(sum((y - mean) ** 2 for y in held_out) / len(held_out))
     error = ranker.predict(fitted.model, df.where("is_validation"), ("a", "b")).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
     assert error == pytest.approx(fitted.history[best]) and error < 0.3 * fitted.history[0]
+
+
+def test_learned_sentiment_beats_word_list_and_mean(spark, odd_dir):
+    from occasio.plans.reports_eval import train_sentiment_model
+    from occasio.plans.common import train_test, rental
+    rows = train_sentiment_model(spark, odd_dir).where("rating is not null").join(
+        sentiment.score_text(rental(spark, odd_dir).dropDuplicates(["review_id"]).select("review_id", "review_text"), "review_text"), "review_id").collect()
+    mean = train_test(spark, odd_dir)[0].agg(F.avg("rating")).first()[0]
+
+    def rmse(predict):
+        return math.sqrt(sum((r.rating - predict(r)) ** 2 for r in rows) / len(rows))
+
+    learned = rmse(lambda r: r.predicted_rating)
+    assert learned < 0.75 * rmse(lambda r: mean) and learned < rmse(lambda r: r.sentiment_rating)
+    assert all(abs(r.negative + r.neutral + r.positive - 1) < 1e-9 for r in rows)
