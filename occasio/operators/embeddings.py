@@ -1,14 +1,15 @@
 """Style vectors, context centroids and cosine style scores.
 
-The default encoder is signed feature hashing of word tokens, computed with
-native array functions (no Python per row).  A caller may pass a pretrained
-sentence encoder instead; it runs in Arrow batches through
-``predict_batch_udf`` and only on the catalog's distinct products.
+The default vectors are learned from the catalog's own texts, so products are
+near each other when their words occur in the same company.  A caller may pass
+a pretrained sentence encoder instead; it runs in Arrow batches through
+``predict_batch_udf`` and only on the catalog's distinct products.  Signed
+feature hashing is there for texts that have no corpus to learn from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from occasio.functions.text import tokens
+from occasio.operators.catalog import tfidf
 from occasio.operators.ranking import broadcast_if_small, top_k
 
-EMBED_DIM = 384
+EMBED_DIM = 128
 HASH_SEED = 42
 
 # Centroids are attached per context; up to this many (about 16 MB of vectors)
@@ -53,6 +55,69 @@ def hashed_vectors(df: DataFrame, text_col: str, out: str = "embedding", dim: in
     return joined.select(key, F.when(F.col("_n") > 0, vec.cast("array<float>")).otherwise(zero).alias(out))
 
 
+def _turned(vectors: DataFrame, key: str, width: int, strongest: int | None = None) -> DataFrame:
+    """The rows of ``vector`` on new axes: an orthonormal basis of the columns, or their ``strongest`` directions unscaled.
+
+    Tasks add up their products of columns with columns; the sum has ``width`` rows, whatever the size of the table.
+    """
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            if len(batch):
+                block = np.stack(batch["vector"].to_numpy())
+                total += block.T @ block
+        yield pd.DataFrame({"i": range(width), "products": list(total)})
+
+    sums = vectors.select("vector").mapInPandas(products, "i int, products array<double>").select(
+        "i", F.posexplode("products").alias("j", "x")).groupBy("i", "j").agg(F.sum("x").alias("x")).toPandas()
+    gram = np.zeros((width, width))
+    gram[sums["i"], sums["j"]] = sums["x"]
+    values, axes = np.linalg.eigh(gram)
+    if strongest:
+        turn = axes[:, ::-1][:, :strongest]
+    else:  # directions that the table doesn't have become zero
+        usable = values > 1e-10 * max(values[-1], 1e-300)
+        turn = axes * np.where(usable, 1 / np.sqrt(np.where(usable, values, 1)), 0)
+
+    def turned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({key: batch[key], "vector": list(np.stack(batch["vector"].to_numpy()) @ turn)})
+
+    return vectors.select(key, "vector").mapInPandas(turned, f"{key} string, vector array<double>")
+
+
+def learned_vectors(df: DataFrame, text_col: str, out: str = "embedding", dim: int = EMBED_DIM,
+                    key: str = "product_code", rounds: int = 3) -> DataFrame:
+    """Vectors from a low-rank factorisation of the texts' term weights, L2-normalised (zero for texts without terms).
+
+    Texts are projected on the ``dim`` strongest directions of their TF-IDF
+    matrix.  Words that occur with the same other words lie close there, so
+    texts can be alike without sharing a word.  ``key`` must be unique.
+
+    The directions come from subspace iteration: vectors of terms and of texts
+    are in turn the weighted sums of each other.  Each step is a join and a
+    grouped sum over the non-zero weights, and no task holds the vocabulary.
+    A few spare directions on the way make few ``rounds`` enough.
+    """
+    width = dim + 8
+    weights = tfidf(df.select(F.col(key).cast("string").alias("doc_id"), F.col(text_col).alias("text")), ngram_sizes=(1,)).checkpoint()
+
+    def summed(vectors: DataFrame, of: str, by: str) -> DataFrame:
+        pairs = weights.join(vectors, of).select(by, array_to_vector("vector").alias("v"), "weight")
+        sums = pairs.groupBy(by).agg(Summarizer.mean(F.col("v"), F.col("weight")).alias("mean"), F.sum("weight").alias("total"))
+        return sums.select(by, F.transform(vector_to_array("mean"), lambda x: x * F.col("total")).alias("vector"))
+
+    sign = lambda d: F.when(F.xxhash64("term", d).bitwiseAND(1) == 1, 1.0).otherwise(-1.0)
+    terms = weights.select("term").distinct().select("term", F.transform(F.sequence(F.lit(0), F.lit(width - 1)), sign).alias("vector"))
+    for _ in range(rounds):
+        terms = _turned(summed(summed(terms, "term", "doc_id"), "doc_id", "term").checkpoint(), "term", width).checkpoint()
+    texts = _turned(summed(terms, "term", "doc_id").checkpoint(), "doc_id", width, dim).withColumn("norm", F.sqrt(dot(F.col("vector"), F.col("vector"))))
+    unit = F.when(F.col("norm") > 0, F.transform("vector", lambda x: x / F.col("norm")))
+    return df.select(key).join(texts, F.col(key).cast("string") == F.col("doc_id"), "left").select(
+        key, F.coalesce(unit, F.array_repeat(F.lit(0.0), dim)).cast("array<float>").alias(out))
+
+
 Encoder = Callable[[np.ndarray], np.ndarray]
 
 

@@ -23,7 +23,7 @@ def product_style_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Written style vectors per product code."""
-    return stage_table(spark, base_dir, "product_vectors", lambda: embeddings.hashed_vectors(
+    return stage_table(spark, base_dir, "product_vectors", lambda: embeddings.learned_vectors(
         product_style_texts(spark, base_dir), "style_text", key="product_code"))
 
 

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from occasio.operators import embeddings, ranker, sampling, sentiment
+from occasio.operators import audit, embeddings, ranker, sampling, sentiment
+from occasio.operators.catalog import tfidf
 
 
 def test_centroid_and_cosine_fixture(spark):
@@ -30,6 +31,39 @@ def test_hashed_vectors_unit_norm(spark):
     assert all(x == 0 for x in rows[1]["embedding"]) and all(x == 0 for x in rows[2]["embedding"])
 
 
+def test_learned_vectors_relate_words_that_share_company(spark):
+    texts = ["gown", "satin", "boots", "", None] + ["gown evening party", "satin evening party", "boots hiking trail", "trail hiking"] * 5
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "k string, t string")
+    rows = {int(r["k"]): np.array(r["embedding"]) for r in embeddings.learned_vectors(df, "t", dim=2, key="k").collect()}
+    assert len(rows) == len(texts) and not rows[3].any() and not rows[4].any()
+    assert rows[0] @ rows[1] > 0.9 and abs(rows[0] @ rows[2]) < 0.1
+
+
+def test_learned_vectors_equal_singular_vectors(spark):
+    rnd = random.Random(3)
+    topics = [[f"word{t}x{i}" for i in range(8)] for t in range(3)]
+    texts = [" ".join(rnd.choices(topics[i % 3], k=6) + rnd.choices(sum(topics, []), k=1)) for i in range(60)]
+    df = spark.createDataFrame([(f"{i:02}", t) for i, t in enumerate(texts)], "k string, t string")
+    got = np.array([r["embedding"] for r in embeddings.learned_vectors(df, "t", dim=3, key="k", rounds=6).orderBy("k").collect()])
+    weights = tfidf(df.select(df.k.alias("doc_id"), df.t.alias("text")), ngram_sizes=(1,)).toPandas()
+    matrix = weights.pivot(index="doc_id", columns="term", values="weight").fillna(0).sort_index().to_numpy()
+    u, s, _ = np.linalg.svd(matrix, full_matrices=False)
+    want = u[:, :3] * s[:3]
+    want /= np.linalg.norm(want, axis=1)[:, None]
+    assert np.abs(got @ got.T - want @ want.T).max() < 1e-3
+
+
+def test_audit_counts_and_failures(spark):
+    rows = [("a" * 40, 1.0, b"x", [1]), ("a" * 41, -0.0, None, [1, 2]), ("", 0.0, b"x", None), (None, None, b"y", [1])]
+    df = spark.createDataFrame(rows, "`text.raw` string, x double, b binary, l array<int>")
+    got = {r.column_name: (r.n_rows, r.n_nulls, r.n_distinct) for r in audit.audit_table(df, "t").collect()}
+    assert got == {"text.raw": (4, 1, 3), "x": (4, 1, 2), "b": (4, 1, 2), "l": (4, 1, 2)}
+    with pytest.raises(ValueError, match="lacks required"):
+        audit.audit_table(df, "t", ["missing"])
+    with pytest.raises(Exception, match="table t is empty"):
+        audit.audit_table(df.limit(0), "t").collect()
+
+
 def test_sentiment_rating_from_probabilities(spark):
     logits = [math.log(0.1), math.log(0.2), math.log(0.7)]
     df = spark.createDataFrame([(logits,)], "l array<double>")
