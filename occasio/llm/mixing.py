@@ -118,9 +118,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0
     """The mix itself: the rows of ``docs``, each as often as :func:`mix` takes it."""
     taken = staged(mix(docs, weights, share, most, seed).where("copies > 0").groupBy("doc_id").agg(
         F.max("copies").cast("int").alias("mix_copies")).withColumnRenamed("doc_id", "mix_id"), "mix_taken")
-    rows = docs.join(taken, docs["doc_id"].cast("long").eqNullSafe(taken["mix_id"]))
-    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.expr("sequence(1, mix_copies)")).alias("mix_copy")
-                       ).drop("mix_copy")
+    # The rows travel as one value, so their columns may have any names.
+    rows = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id").cast("long").eqNullSafe(F.col("mix_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

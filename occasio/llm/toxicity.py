@@ -257,7 +257,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000) -> Toxi
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < math.ceil(min(1.0, sample_rows / total) * (1 << 20)))
     # The sample's size is bounded by sample_rows, so every task can hold its ids.
     ids = chosen.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic"))
-    sample = staged(docs.join(F.broadcast(ids), docs["doc_id"] == F.col("label_id")).select("text", "toxic"), "labelled_texts")
+    sample = staged(docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("label_id")).select(
+        "text", "toxic"), "labelled_texts")
     sizes = dict(sample.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:

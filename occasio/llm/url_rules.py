@@ -38,10 +38,39 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
     return F.array_max(F.array(*fits))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken, as browsers do."""
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda kept, step: (
+        F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))).when(step == ".", kept)
+        .otherwise(F.concat(kept, F.array(step)))))
+    taken = F.concat(F.array_join(steps, "/"), F.when(F.rlike(path, F.lit(r"/\.\.?$")), "/").otherwise(""))
+    return F.when(F.rlike(path, F.lit(r"^/(?s:.*/)?\.\.?(/|$)")), taken).otherwise(path)
+
+
+def origin_of(url: Column) -> Column:
+    """The address up to its path, A-Z lower-cased; empty if there is no ``://``."""
+    return F.translate(F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), UPPER, LOWER)
+
+
 def resource(url: Column) -> Column:
-    """The address without its fragment, host lower-cased: the node that links join."""
-    host = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    return F.concat(F.translate(host, UPPER, LOWER), F.regexp_extract(url, r"(?s)^(?:.*?://[^/?#]*)?([^#]*)", 1))
+    """The node that links join: one spelling for all addresses of a page, without the fragment."""
+    rest = r"(?s)^(?:.*?://[^/?#]*)?([^?#]*)([^#]*)"
+    path = F.regexp_extract(url, rest, 1)
+    return F.concat(origin_of(url), F.when((path == "") & (origin_of(url) != ""), "/").otherwise(without_dots(path)),
+                    F.regexp_extract(url, rest, 2))
+
+
+def resolved(url: Column, to: Column) -> Column:
+    """The address that ``to`` means on page ``url``; null where it names something else, such as a mail address."""
+    starts = lambda pattern: F.rlike(to, F.lit(pattern))
+    path = path_of(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    return (F.when(starts(r"^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+            .when(starts("^//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), to))
+            .when(starts("^/"), F.concat(origin_of(url), to))
+            .when(starts(r"^\?"), F.concat(origin_of(url), path, to))
+            .when(starts("^#"), url)
+            .when(~starts(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(origin_of(url), folder, to)))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -51,13 +80,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     refresh = F.regexp_extract(html, r"(?is)<meta\s[^>]*?http-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
     targets = F.array(F.regexp_extract(canonical, r"(?is)\shref\s*=\s*[\"']?\s*([^\"'\s>]+)", 1),
                       F.regexp_extract(refresh, r"(?is)url\s*=\s*[\"']?\s*([^\"'\s>]+)", 1))
-    to = F.replace("to", F.lit("&amp;"), F.lit("&"))
-    absolute = (F.when(F.rlike("to", F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*://")), F.col("to"))
-                .when(F.startswith("to", F.lit("//")), F.concat(F.regexp_extract("url", r"(?s)^(.*?:)//", 1), "to"))
-                .when(F.startswith("to", F.lit("/")), F.concat(F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1), "to"))
-                .otherwise(F.concat(F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1), "to")))
-    return (pages.select(url.alias("url"), F.explode(targets).alias("to")).where("to <> '' and url is not null")
-            .withColumn("to", to).select(resource(F.col("url")).alias("a"), resource(absolute).alias("b")))
+    found = pages.select(url.alias("url"), F.explode(targets).alias("to")).where("to <> '' and url is not null")
+    return found.select(resource(F.col("url")).alias("a"), resource(
+        resolved(F.col("url"), F.replace("to", F.lit("&amp;"), F.lit("&")))).alias("b")).where("b is not null")
 
 
 def judge(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, redirects: DataFrame | None = None) -> DataFrame:

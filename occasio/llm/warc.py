@@ -159,6 +159,14 @@ def reachable(candidates: DataFrame) -> DataFrame:
     return candidates.join(reached, (F.col("file") == F.col("f")) & (F.col("offset") == F.col("o")), "left_semi")
 
 
+def _whole_file_session(spark: SparkSession) -> SparkSession:
+    """A session that reads each file in one task of its own, as offsets are counted from the file's start."""
+    session = spark.newSession()
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(setting, str(1 << 60))
+    return session
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives in folder ``path``.
 
@@ -167,11 +175,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Size and digest are computed from the payload as read; a revisit, whose
     payload is elsewhere, has those that its header states.  Version lines
     within payloads start no record.  A file that ends within a record loses
-    that record only.
+    that record only.  A task reads one file, record by record, whatever its size.
     """
-    lines = spark.read.option("lineSep", MAGIC).text(path).select(
+    lines = _whole_file_session(spark).read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("data"))
-    candidates = staged(lines.mapInPandas(_candidates, CANDIDATE), "record_candidates")
+    found = fresh_dir(spark, "llm", "record_candidates")
+    lines.mapInPandas(_candidates, CANDIDATE).write.parquet(found)
+    candidates = spark.read.schema(CANDIDATE).parquet(found)
     revisit = F.col("type") == "revisit"
     return reachable(candidates).where("successor is not null").select(
         "file", "offset", "type", "record_id", "refers_to", "url",

@@ -1,14 +1,17 @@
 """Pages, vectors and mixes: small made-up rows against brute force, and odd rows."""
 
+import glob
+import gzip
 import hashlib
 import random
 from base64 import b32encode
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from occasio.llm import html_text, mixing, url_rules, vector_search, warc
-from occasio.session import fresh_dir
+from occasio.session import fresh_dir, local_path
 
 PAGES = "page_id long, url string, html string"
 
@@ -37,6 +40,36 @@ def test_aliases_carry_decisions(spark):
     assert url_rules.judge(pages.limit(0)).count() == 0
 
 
+def test_links_are_resolved_as_browsers_do(spark):
+    base = "HTTP://Y.net/a/b?q#f"
+    cases = {"../z": "http://y.net/z", "./c/./d/..": "http://y.net/a/c/", "../../../..": "http://y.net/", "?p=../1": "http://y.net/a/b?p=../1",
+             "#g": "http://y.net/a/b?q", "//X.com": "http://x.com/", "/": "http://y.net/", "x..y/": "http://y.net/a/x..y/", "mailto:a@b": None}
+    got = spark.createDataFrame([(base, to) for to in cases], "url string, to string").select(
+        "to", url_rules.resource(url_rules.resolved(F.col("url"), F.col("to")))).collect()
+    assert dict(map(tuple, got)) == cases
+    pages = spark.createDataFrame([(1, "http://y.net", "<link rel=canonical href='http://x.com/de/1'>"),
+                                   (2, "http://y.net/", None), (3, "http://y.net/q/w", "<link rel=canonical href='..'>")], PAGES)
+    assert {r.verdict for r in url_rules.judge(pages).collect()} == {"block"}
+
+
+def test_large_archives_are_read_whole(spark, tmp_path):
+    fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    pages = spark.createDataFrame([(i, f"http://x/{i}", fake * (i % 3) + f"{i}" * 200) for i in range(200)], PAGES)
+    path = fresh_dir(spark, "test_archives")
+    warc.write_archives(pages, path)
+    for name in "ab":
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(gzip.open(f).read() for f in sorted(glob.glob(f"{local_path(path)}/*.gz"))))
+    # Small splits, as large files have.
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5000")
+    try:
+        rows = warc.read_archives(spark, str(tmp_path)).groupBy("record_id", "payload_digest").count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(rows) == 200 and {r["count"] for r in rows} == {2}
+
+
 def test_archives_reject_version_lines_in_payloads(spark):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     html = [fake, fake * 3 + "tail", None, "", "WARC/1.1\r\n", "WARC/1.1\r\nx" * 3, fake, "é\r\n\r\n" + fake, "é" * 100_000]
@@ -173,3 +206,6 @@ def test_mix_meets_targets(spark, seed):
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
     assert mixing.mix(docs.limit(0)).count() == 0
+    clashing = docs.withColumns({c: F.lit(7) for c in ("mix_copies", "mix_copy", "mix_id", "col", "row", "copies")})
+    assert mixing.mixed_documents(clashing).columns == clashing.columns
+    assert mixing.mixed_documents(clashing).where("mix_copies = 7 and row = 7").count() == mixed.count()

@@ -224,7 +224,8 @@ def test_toxicity_learns_and_reads_disguises(spark, odd_docs):
         rows.append((i, " ".join(text), int(i % 5 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     labels = docs.select("doc_id", "toxic").where("doc_id < 500")
-    model = toxicity.train(docs.drop("toxic"), labels)
+    # Columns of the documents that are named like labels don't matter.
+    model = toxicity.train(docs.withColumns({"toxic": F.lit(1), "label_id": F.lit(1)}), labels)
     predicted = docs.where("doc_id >= 500").select((toxicity.toxicity(F.col("text"), model) >= 0.5).cast("int") == F.col("toxic"))
     assert all(r[0] for r in predicted.collect())
     for text in ("you bl0rgf4ce", "$norkwit!", "snooooorkwit", "s n o r k w i t", "(s-n-o-r-k-w-i-t)".strip("()")):
