@@ -42,13 +42,29 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 ASIDE = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "button", "select",
          "textarea", "svg", "object", "canvas", "audio", "video", "dialog", "menu", "title", "noembed", "noframes", "math"}
 #: Words in a class, id or role that mark what surrounds an article.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promos?|banner|cookies?|consent|notice|alert|popup|modal|"
-                   r"newsletter|subscribe|signup|login|nav|navigation|navbar|menu|breadcrumbs?|sidebar|widget|related|recommended|"
-                   r"share|sharing|social|comments?|disqus|respond|replies|footer|masthead|toolbar|search|contentinfo|complementary)"
-                   r"(?=$|[\s_\d-])", re.I)
+MARKS = frozenset("""ad ads advert adverts advertisement advertisements sponsor sponsored promo promos banner cookie cookies consent notice alert
+popup modal newsletter subscribe signup login nav navigation navbar menu breadcrumb breadcrumbs sidebar widget related recommended share sharing
+social comment comments disqus respond replies footer masthead toolbar search contentinfo complementary""".split())
+#: Words that only say how an element is laid out, so they don't make another name of a marked one.
+LAYOUT = frozenset("""area bar block bottom box button buttons container content footer form group header holder inner item items left link links
+list main module outer page panel post posts right row section site slot thread title top unit user wrap wrapper js""".split())
+WORDS = re.compile(r"[a-z]+")
 ARTICLE = {"article", "main"}
 
 
+def is_marked(names: str, whole: bool) -> bool:
+    """Whether a class, id or role names the surroundings of an article.
+
+    With ``whole``, all words of a name must say so: ``comments-list`` does,
+    but ``search-for-truth``, the address of a chapter, doesn't.
+    """
+    for name in names.lower().split():
+        words = set(WORDS.findall(name))
+        if words & MARKS and (not whole or words <= MARKS | LAYOUT):
+            return True
+    return False
+
+
 class Text:
     """A piece of text and where it stands: its element's path, how many elements begin before it, and what is around it."""
 
@@ -100,12 +116,15 @@ def read_page(html: str | None) -> tuple[list[int], dict[int, int], list[Text]]:
                 stack.pop()
         if stack[-1][0] in CLOSES.get(name, ()):
             stack.pop()
-        marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(found[3])) if found[3] else ""
+        attributes = [(key.lower(), a or b or c) for key, a, b, c in ATTRIBUTE.findall(found[3])] if found[3] else []
+        marks = " ".join(value for _, value in attributes)
         _, parent, aside, article, mark, link, title = stack[-1]
         path = xxh64_intdigest(f"{name}.{marks}", parent) >> 1 & ~1
         paths.append(path)
         parents[path] = parent
-        if name == "form" or name not in ("html", "body", *ARTICLE) and MARKS.search(marks):
+        # Ids are often made from headings, and an article's own parts may be named after what they tell.
+        if name == "form" or name not in ("html", "body", *ARTICLE) and any(
+                is_marked(value, whole=article > 0 or key == "id") for key, value in attributes):
             marked.append(mark)
             mark = len(marked) - 1
         aside = aside or name in ASIDE and name != "form" or name == "header" and not article
@@ -368,8 +387,9 @@ def main_text(html: str | None, slots: set[int], fixed: set[int]) -> str:
         kept = [t for t in filled if 2 * links[slot_of[t.path]] <= size[slot_of[t.path]]]
     blocks: dict[int, list[str]] = {}
     for t in kept:
-        blocks.setdefault(t.block, []).append(t.text)
-    lines = (" ".join(entities.unescape("".join(parts)).split()) for parts in blocks.values())
+        # Decoded piece by piece: what stands on both sides of a tag is no reference.
+        blocks.setdefault(t.block, []).append(entities.unescape(t.text))
+    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(line for line in lines if line)
 
 

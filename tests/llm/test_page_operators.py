@@ -145,6 +145,19 @@ def test_wrappers_do_not_hide_the_article(wrapper, article):
         assert html_text.main_text(f"<body><div>Site</div>{html}</body>" if "<div>" not in article else html, set(), set()) == want
 
 
+@pytest.mark.parametrize("name, kept", [("id='search-for-truth'", True), ("class='notice-of-rights'", True), ("id=share_prices", True),
+                                        ("class=comments", False), ("class='post user-comments-list'", False), ("id=related-posts", False),
+                                        ("class=ad2", False), ("class='Newsletter__signup'", False)])
+def test_parts_of_an_article_go_only_if_their_whole_name_says_so(name, kept):
+    page = f"<article><h1>Title</h1><p>A first paragraph of the article.</p><section {name}><p>Inside</p></section></article>"
+    assert ("Inside" in html_text.main_text(page, set(), set())) == kept
+
+
+def test_references_are_decoded_before_their_text_is_joined():
+    page = "<article><p>&<b>lt;</b> &lt;b&gt; &amp;amp; caf&eacute; &#x41;</p></article>"
+    assert html_text.main_text(page, set(), set()) == "&lt; <b> &amp; caf\u00e9 A"
+
+
 def test_broken_markup_is_read_in_one_pass():
     for html in ("<" * 50_000, "<a b=\"" * 5_000, "<div>" * 20_000 + "x", "<p>x<a href='y", "<!-- open"):
         assert isinstance(html_text.main_text(html, set(), set()), str)
