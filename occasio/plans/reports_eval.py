@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occasio.operators import evaluation, ranker, ranking, scoring, sentiment
-from occasio.operators.sampling import assign_folds, split_validation
+from occasio.operators.sampling import assign_folds
 from occasio.operators.views import is_train, one_per_review, rated_with_context, split_by_date
+from occasio.plans import benchmark
 from occasio.plans.analytics import context_scores, train_means
 from occasio.plans.common import fitted_table, rental, reviews, write_table
 from occasio.session import fresh_dir
@@ -101,29 +102,15 @@ def benchmark_rankers(spark: SparkSession, base_dir: str) -> DataFrame:
     compared with the hybrid (percent change and winner); the four-feature
     ranker is reported alongside.
     """
-    from occasio.plans.pipeline import segment_users
-    from occasio.plans.style import segmented_style
-    train, test = segment_users(spark, base_dir)
-    scores = write_table(spark, scoring.bayesian_scores(rated_with_context(train.withColumn(
-        "fit_score", F.when(F.col("fit") == "fit", 1).when(F.col("fit").isin("small", "large"), -1).otherwise(0)))), "benchmark_scores")
-    pairs = scores.select("context", "product_code")
-    style = write_table(spark, segmented_style(spark, base_dir, train, pairs), "benchmark_style")
-    hybrid_lists = ranking.recommend_hybrid(scores, style, 10)
-    hybrid = evaluation.ranking_metrics(test, hybrid_lists)
-
-    feats = ranker.training_features(train, scores, style, train)
-    marked = write_table(spark, split_validation(feats, "review_id", 0.2, SEED), "benchmark_features")
-    model = ranker.train(marked, ranker.NINE_FEATURE_PRESET)
-    model.write().save(fresh_dir(spark, "models", "benchmark_ranker"))
-    fit_quality = evaluation.regression_metrics(ranker.predict(model, marked.where(F.col("is_validation"))))
-    serving = ranker.serving_features(pairs, scores, style, train)
-    preds = ranker.predict(model, serving).withColumnRenamed("prediction", "predicted_rating")
-    boosted_lists = ranking.top_k(preds, ["context"], ranking.desc_score("predicted_rating"), 10)
-    boosted = evaluation.ranking_metrics(test, boosted_lists)
+    both = benchmark.rank_both_ways(spark, base_dir)
+    train, test, scores = both.train, both.test, both.scores
+    hybrid = write_table(spark, evaluation.ranking_metrics(test, both.hybrid), "hybrid_metrics")
+    boosted = write_table(spark, evaluation.ranking_metrics(test, both.boosted), "boosted_metrics")
+    fit_quality = evaluation.regression_metrics(ranker.predict(both.model, both.rows.where(F.col("is_validation"))))
 
     # The four-feature ranker (smoothed scores, users, style) with its own preset.
-    model4 = ranker.train(marked, ranker.FOUR_FEATURE_PRESET, ranker.BASE_FEATURES)
-    preds4 = ranker.predict(model4, serving, ranker.BASE_FEATURES).withColumnRenamed("prediction", "predicted_rating")
+    model4 = ranker.train(both.rows, ranker.FOUR_FEATURE_PRESET, ranker.BASE_FEATURES)
+    preds4 = ranker.predict(model4, both.candidates, ranker.BASE_FEATURES).withColumnRenamed("prediction", "predicted_rating")
     boosted4 = evaluation.ranking_metrics(
         test, ranking.top_k(preds4, ["context"], ranking.desc_score("predicted_rating"), 10))
 
