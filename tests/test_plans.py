@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from occasio.operators import catalog as operators
 from occasio.plans import analytics, catalog, ranking, reports, standardize
 from tests.conftest import DATA_DIR
 
@@ -41,3 +42,19 @@ def test_scan_reads_only_needed_columns(spark):
     df = analytics.item_popularity(spark, BASE)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan parquet" in line]
     assert scans and all("review_text" not in s and "review_summary" not in s for s in scans)
+
+
+def stored(spark, path, rows, schema):
+    """Rows in a small file, from whose size Spark guesses that of everything made from them."""
+    spark.createDataFrame(rows, schema).write.parquet(str(path))
+    return spark.read.parquet(str(path))
+
+
+def joins(df) -> list[str]:
+    return [line for line in plan_text(df).split("== Initial Plan ==")[0].splitlines() if "Join" in line]
+
+
+def test_term_weights_are_not_broadcast(spark, tmp_path):
+    docs = stored(spark, tmp_path / "docs", [("a", "red silk"), ("b", "blue silk")], "doc_id string, text string")
+    found = joins(operators.tfidf(docs, ()))
+    assert found and not any("Broadcast" in line for line in found)
