@@ -58,3 +58,11 @@ def test_term_weights_are_not_broadcast(spark, tmp_path):
     docs = stored(spark, tmp_path / "docs", [("a", "red silk"), ("b", "blue silk")], "doc_id string, text string")
     found = joins(operators.tfidf(docs, ()))
     assert found and not any("Broadcast" in line for line in found)
+
+
+def test_label_scores_are_not_broadcast(spark, tmp_path):
+    items = stored(spark, tmp_path / "items", [("1", "p", "red silk")], "article_id string, product_code string, _desc_all string")
+    seeds = stored(spark, tmp_path / "seeds", [(1, "party", "silk")], "position int, label string, seed_text string")
+    weights = stored(spark, tmp_path / "weights", [("item:p", "silk", 1.0), ("seed:party", "silk", 1.0)], "doc_id string, term string, weight double")
+    outer = [line for line in joins(operators.label_items(items, seeds, weights)) if "LeftOuter" in line]
+    assert outer and not any("Broadcast" in line for line in outer)
