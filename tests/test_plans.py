@@ -66,3 +66,12 @@ def test_label_scores_are_not_broadcast(spark, tmp_path):
     weights = stored(spark, tmp_path / "weights", [("item:p", "silk", 1.0), ("seed:party", "silk", 1.0)], "doc_id string, term string, weight double")
     outer = [line for line in joins(operators.label_items(items, seeds, weights)) if "LeftOuter" in line]
     assert outer and not any("Broadcast" in line for line in outer)
+
+
+def test_dress_labels_are_not_broadcast(spark, tmp_path):
+    articles = stored(spark, tmp_path / "articles", [("1", "Ann", "Dress")], "product_code string, prod_name string, product_type_name string")
+    labels = stored(spark, tmp_path / "labels", [("1", "party", 0.5, "work", 0.0, "date", 0.0)], "product_code string, rf11_top1 string, "
+                    "rf11_s1 double, rf11_top2 string, rf11_s2 double, rf11_top3 string, rf11_s3 double")
+    master = operators.build_item_master(operators.with_load_order(articles), operators.with_load_order(labels))
+    assert joins(master) and not any("Broadcast" in line for line in joins(master))
+    assert [r.prod_name for r in master.collect()] == ["Ann"]
