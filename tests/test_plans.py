@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from occasio.operators import catalog as operators
+from occasio.operators import catalog as operators, embeddings
 from occasio.plans import analytics, catalog, ranking, reports, standardize
 from tests.conftest import DATA_DIR
 
@@ -75,3 +75,13 @@ def test_dress_labels_are_not_broadcast(spark, tmp_path):
     master = operators.build_item_master(operators.with_load_order(articles), operators.with_load_order(labels))
     assert joins(master) and not any("Broadcast" in line for line in joins(master))
     assert [r.prod_name for r in master.collect()] == ["Ann"]
+
+
+def test_style_vectors_are_not_broadcast(spark, tmp_path):
+    vectors = stored(spark, tmp_path / "vectors", [("p", [1.0, 0.0])], "product_code string, embedding array<float>")
+    history = stored(spark, tmp_path / "history", [("c", "s", "p", 2)], "context string, segment string, product_code string, n_interactions long")
+    centroids = embeddings.context_centroids(history, vectors, 2)
+    for df in (centroids, embeddings.style_scores(history, centroids, vectors)):
+        on_products = [line for line in joins(df) if "product_code" in line]
+        assert on_products and not any("Broadcast" in line for line in on_products)
+    assert [r.style_score for r in embeddings.style_scores(history, centroids, vectors).collect()] == [1.0]
