@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from occasio.operators import catalog as operators, embeddings
-from occasio.plans import analytics, catalog, ranking, reports, standardize
+from occasio.operators import catalog as operators, clustering, embeddings, overrides
+from occasio.plans import analytics, catalog, pipeline, ranking, reports, standardize
 from tests.conftest import DATA_DIR
 
 BASE = os.path.join(DATA_DIR, "sf0.001")
@@ -85,3 +85,14 @@ def test_style_vectors_are_not_broadcast(spark, tmp_path):
         on_products = [line for line in joins(df) if "product_code" in line]
         assert on_products and not any("Broadcast" in line for line in on_products)
     assert [r.style_score for r in embeddings.style_scores(history, centroids, vectors).collect()] == [1.0]
+
+
+def test_corrections_and_clusters_are_not_broadcast(spark, tmp_path):
+    reviews = stored(spark, tmp_path / "reviews", [(1, "u", "i", 4.0, "work", 0.0, 0.0, 0.0, "a")], "review_id long, user_id string, item_id string, "
+                     "rating double, rented_for string, height_z double, size_z double, band_z double, cup string")
+    corrections = stored(spark, tmp_path / "corrections", [("u", "i", 8.0)], "user_id string, item_id string, rating double")
+    corrected = overrides.apply_overrides(reviews, corrections)
+    segmented = pipeline.in_segments(reviews, reviews, [clustering.Prototype(0, 3, (0.0, 0.0, 0.0), ("a",))])
+    for df in (corrected, segmented):
+        assert joins(df) and not any("Broadcast" in line for line in joins(df))
+    assert corrected.first().rating == 8.0 and segmented.first().cluster_id == 3
