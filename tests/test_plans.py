@@ -5,7 +5,7 @@ import os
 import pytest
 
 from occasio.operators import catalog as operators, clustering, embeddings, overrides
-from occasio.plans import analytics, catalog, pipeline, ranking, reports, standardize
+from occasio.plans import analytics, catalog, pipeline, ranking, reports, standardize, style
 from tests.conftest import DATA_DIR
 
 BASE = os.path.join(DATA_DIR, "sf0.001")
@@ -96,3 +96,10 @@ def test_corrections_and_clusters_are_not_broadcast(spark, tmp_path):
     for df in (corrected, segmented):
         assert joins(df) and not any("Broadcast" in line for line in joins(df))
     assert corrected.first().rating == 8.0 and segmented.first().cluster_id == 3
+
+
+def test_history_counts_products_and_segments_without_a_join(spark, tmp_path):
+    rows = stored(spark, tmp_path / "rows", [("c", "p", "s"), ("c", "p", "s"), ("c", None, "s"), (None, "p", "s")], "context string, product_code string, body string")
+    history = style.history_of(rows, rows.body)
+    assert not joins(history)
+    assert [r.asDict() for r in history.collect()] == [{"context": "c", "product_code": "p", "segment": "s", "n_interactions": 2}]
