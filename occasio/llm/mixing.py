@@ -92,6 +92,19 @@ def _cuts(facts: DataFrame, targets: DataFrame) -> DataFrame:
         F.when(F.col("target") > F.col("epochs") * F.col("source_size"), cut).otherwise(F.lit(-1)).alias("cut"))
 
 
+def _drawn(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int, *more: Column) -> DataFrame:
+    """How often each row is taken (``copies``), with the facts that tell, or with ``more`` from ``docs`` in their place."""
+    doc_id, source = F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    key = sampling_key(F.col("doc_id").cast("long"), text_quality(F.col("text")), seed).alias("key")
+    facts = staged(docs.select(doc_id, source, size, key), "mix_facts")
+    sizes = facts.groupBy("source").agg(F.sum("size").alias("source_size"))
+    cuts = staged(_cuts(facts, source_targets(sizes, weights, share, most)), "mix_cuts")
+    rows = docs.select(source, key, *more) if more else facts
+    return rows.join(cuts, rows["source"].eqNullSafe(cuts["mix_source"])).withColumn(
+        "copies", F.col("epochs") + (F.col("key") <= F.col("cut")).cast("long"))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5, most: float = 2.0,
         seed: int = 0) -> DataFrame:
     """How often the mix takes each document, as one row a document.
@@ -102,25 +115,19 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: fl
     same key and are taken together.  Documents without words cost nothing.
     An empty table gives an empty mix.
     """
-    facts = staged(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        sampling_key(F.col("doc_id").cast("long"), text_quality(F.col("text")), seed).alias("key")), "mix_facts")
-    sizes = facts.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = staged(_cuts(facts, source_targets(sizes, weights, share, most)), "mix_cuts")
-    return facts.join(cuts, facts["source"].eqNullSafe(cuts["mix_source"])).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("epochs") + (F.col("key") <= F.col("cut")).cast("long")).alias("copies"), "key")
+    return _drawn(docs, weights, share, most, seed).select("doc_id", "source", "size", "source_size", "target", "copies", "key")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
                     most: float = 2.0, seed: int = 0) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as :func:`mix` takes it."""
-    taken = staged(mix(docs, weights, share, most, seed).where("copies > 0").groupBy("doc_id").agg(
-        F.max("copies").cast("int").alias("mix_copies")).withColumnRenamed("doc_id", "mix_id"), "mix_taken")
+    """The mix itself: the rows of ``docs``, each as often as :func:`mix` takes it.
+
+    A row's key and its source's cut tell how often it is taken, so texts are
+    read a second time but never shuffled.
+    """
     # The rows travel as one value, so their columns may have any names.
-    rows = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id").cast("long").eqNullSafe(F.col("mix_id")))
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("row.*")
+    rows = _drawn(docs, weights, share, most, seed, F.struct("*").alias("row")).where("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

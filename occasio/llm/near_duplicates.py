@@ -125,7 +125,11 @@ def deduplicate(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "fp", "number")
     firsts = rows.groupBy("fp").agg(F.min(order).alias("first"))
     keep = firsts.join(_members(rows.select("doc_id", "fp"), max_bits), "fp").groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(staged(keep.select("first.number"), "kept"), "number", "left_semi").select("row.*")
+    # One bit a row says whether it stays.  So short a list meets the texts where they are; they needn't be shuffled.
+    bucket, place = F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number")
+    kept = staged(keep.select("first.number").groupBy(bucket).agg(F.bitmap_construct_agg(place).alias("bits")), "kept")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.select("row", "number", bucket).join(kept, "bucket").where(F.getbit(byte, (place % 8).cast("int")) == 1).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from occasio.llm import mixing, near_duplicates
 from occasio.operators import catalog as operators, clustering, embeddings, overrides
 from occasio.plans import analytics, catalog, pipeline, ranking, reports, standardize, style
 from tests.conftest import DATA_DIR
@@ -103,3 +104,11 @@ def test_history_counts_products_and_segments_without_a_join(spark, tmp_path):
     history = style.history_of(rows, rows.body)
     assert not joins(history)
     assert [r.asDict() for r in history.collect()] == [{"context": "c", "product_code": "p", "segment": "s", "n_interactions": 2}]
+
+
+def test_texts_are_not_shuffled_to_pick_documents(spark, tmp_path):
+    docs = stored(spark, tmp_path / "docs", [(i, "s", f"red silk number {i // 2}") for i in range(6)], "doc_id long, source string, text string")
+    for df in (mixing.mixed_documents(docs), near_duplicates.deduplicate(docs)):
+        found = plan_text(df)
+        assert "BroadcastHashJoin" in found and "hashpartitioning" not in found
+    assert sorted(r.doc_id for r in near_duplicates.deduplicate(docs).collect()) == [0, 2, 4]
