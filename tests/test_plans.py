@@ -88,7 +88,8 @@ def test_style_vectors_are_not_broadcast(spark, tmp_path):
     assert [r.style_score for r in embeddings.style_scores(history, centroids, vectors).collect()] == [1.0]
 
 
-def test_corrections_and_clusters_are_not_broadcast(spark, tmp_path):
+def test_many_corrections_and_clusters_are_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overrides, "BROADCAST_OVERRIDES", 0)
     reviews = stored(spark, tmp_path / "reviews", [(1, "u", "i", 4.0, "work", 0.0, 0.0, 0.0, "a")], "review_id long, user_id string, item_id string, "
                      "rating double, rented_for string, height_z double, size_z double, band_z double, cup string")
     corrections = stored(spark, tmp_path / "corrections", [("u", "i", 8.0)], "user_id string, item_id string, rating double")
