@@ -13,6 +13,8 @@ from occasio.plans.common import rental, write_table
 from occasio.plans.sql import REVIEW_VIEW
 
 SUMS = ("n_users", "n_rated", "sum_rating", "n_reviews")
+# Changes of cells that one task spreads over the months in which they stood.
+CHANGES_PER_TASK = 50_000
 
 
 def month_of(instant: Column) -> Column:
@@ -28,7 +30,8 @@ def cells_by_month(reviews: DataFrame, months: DataFrame) -> DataFrame:
     rating, its ratings' count and sum, and its reviews, rated or not.
 
     Reviews are reduced to what each month adds to a cell before the sums run
-    on from month to month, so a window holds one row a month.
+    on from month to month.  Only months that change a cell are shuffled and
+    stored; each task then repeats its rows for the months without news.
     """
     # A calendar's months are few, so the list goes into the plan.
     days = F.array(*[F.lit(r.month) for r in months.select("month").distinct().orderBy("month").collect()]).cast("array<date>")
@@ -38,19 +41,20 @@ def cells_by_month(reviews: DataFrame, months: DataFrame) -> DataFrame:
         F.count("user_id").alias("n_users")).select(*CELL, "month", "n_users", F.lit(0).alias("n_rated"), F.lit(0.0).alias("sum_rating"), F.lit(0).alias("n_reviews"))
     added = arrived.groupBy(*CELL, "month").agg(F.count("rating").alias("n_rated"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("sum_rating"),
                                                 F.count(F.lit(1)).alias("n_reviews")).withColumn("n_users", F.lit(0))
-    changes = added.unionByName(new_users)
-    quiet = changes.groupBy(*CELL).agg(F.min("month").alias("first")).select(
-        *CELL, F.explode(F.filter(days, lambda day: day >= F.col("first"))).alias("month"), *[F.lit(0).alias(c) for c in SUMS])
     so_far = Window.partitionBy(*CELL).orderBy("month")
-    return changes.unionByName(quiet).groupBy(*CELL, "month").agg(*[F.sum(c).alias(c) for c in SUMS]).select(
-        *CELL, "month", *[F.sum(c).over(so_far).alias(c) for c in SUMS])
+    changes = write_table(reviews.sparkSession, added.unionByName(new_users).groupBy(*CELL, "month").agg(*[F.sum(c).alias(c) for c in SUMS]).select(
+        *CELL, "month", F.lead("month").over(so_far).alias("until"), *[F.sum(c).over(so_far).alias(c) for c in SUMS]), "backtest_changes")
+    begin = F.array_position(days, F.col("month"))
+    end = F.coalesce(F.array_position(days, F.col("until")), F.size(days) + 1)
+    return changes.repartition(max(1, -(-changes.count() // CHANGES_PER_TASK))).select(
+        *CELL, F.explode(F.slice(days, begin.cast("int"), (end - begin).cast("int"))).alias("month"), *SUMS)
 
 
 def lists_by_month(cells: DataFrame, k: int = 10, weight: float = 5.0) -> DataFrame:
     """Two lists of ``k`` products for each month and context: by smoothed rating, and by number of reviews."""
     means = cells.groupBy("month").agg((F.sum("sum_rating") / F.sum("n_rated")).alias("mean"))
     score = (weight * F.col("mean") + F.col("n_users") * F.col("sum_rating") / F.col("n_rated")) / (weight + F.col("n_users"))
-    rated = cells.where("n_rated > 0").join(means, "month").withColumn("score", score)
+    rated = cells.where("n_rated > 0").join(F.broadcast(means), "month").withColumn("score", score)
     smoothed = top_k(rated, ["month", "context"], desc_score("score"), k)
     popular = top_k(cells, ["month", "context"], F.desc("n_reviews"), k)
     return smoothed.select("month", F.lit("smoothed").alias("ranker"), *CELL, "rank").unionByName(
@@ -69,8 +73,7 @@ def backtest_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
         "user_id", "rating", "loaded_at", month_of(F.col("review_date")).alias("month"), F.col("item_id").alias("product_code"),
         context_key(F.col("body_type"), F.col("rented_for")).alias("context")).where("context is not null"), "backtest_reviews")
     wanted = reviews.where("month is not null").groupBy("month", *CELL).agg(F.count(F.lit(1)).alias("n"))
-    cells = write_table(spark, cells_by_month(reviews, wanted.select("month")), "backtest_cells")
-    lists = write_table(spark, lists_by_month(cells), "backtest_lists")
+    lists = write_table(spark, lists_by_month(cells_by_month(reviews, wanted.select("month"))), "backtest_lists")
     served = lists.select("month", "ranker", "context").distinct().withColumn("listed", F.lit(True))
     tried = wanted.withColumn("ranker", F.explode(F.array(F.lit("smoothed"), F.lit("popular"))))
     found = tried.join(lists, ["month", "ranker", *CELL], "left").join(served, ["month", "ranker", "context"], "left")
