@@ -92,6 +92,8 @@ def fill_ratings(df: DataFrame, text_col: str = "review_text", rating_col: str =
 
 CLASSES = ("negative", "neutral", "positive")
 TERM_SLOTS = 1 << 16
+# Rated texts whose terms one task keeps while the model is fitted.
+TEXTS_PER_TASK = 50_000
 
 
 def _with_terms(df: DataFrame, text_col: str) -> DataFrame:
@@ -100,6 +102,12 @@ def _with_terms(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn("terms", words).withColumn("terms", F.concat("terms", ngrams(F.col("terms"), 2)))
 
 
+def _dealt(rated: DataFrame) -> DataFrame:
+    """The rows in parts of about ``TEXTS_PER_TASK``, if they are more: packed files would give a task ever more of them."""
+    tasks = -(-rated.count() // TEXTS_PER_TASK)
+    return rated.repartition(tasks) if tasks > 1 else rated
+
+
 def fit(rated: DataFrame, text_col: str = "review_text", rating_col: str = "rating", regularisation: float = 0.005) -> PipelineModel:
     """Learn the probabilities of a negative, neutral and positive text from rated ones.
 
@@ -110,14 +118,16 @@ def fit(rated: DataFrame, text_col: str = "review_text", rating_col: str = "rati
     lean = F.least(F.greatest(F.col(rating_col) / 5 - 1, F.lit(-1.0)), F.lit(1.0))
     parts = F.array(F.struct(F.when(lean < 0, 0.0).otherwise(2.0).alias("class"), F.abs(lean).alias("weight")),
                     F.struct(F.lit(1.0).alias("class"), (1 - F.abs(lean)).alias("weight")))
-    usable = rated.where(F.col(rating_col).isNotNull() & ~is_blank(F.col(text_col))).select(F.col(text_col).alias("text"), F.explode(parts).alias("part"))
+    usable = _dealt(rated).where(F.col(rating_col).isNotNull() & ~is_blank(F.col(text_col))).select(F.col(text_col).alias("text"), parts.alias("parts"))
     # One empty text of each class, so that the model knows all three whatever the ratings.
-    empty = rated.sparkSession.createDataFrame([("", float(i), 1.0) for i in range(len(CLASSES))], "text string, class double, weight double")
-    rows = _with_terms(usable.select("text", "part.*").where("weight > 0").unionByName(empty), "text")
+    empty = rated.sparkSession.createDataFrame([("", [(float(i), 1.0)]) for i in range(len(CLASSES))], "text string, parts array<struct<class:double,weight:double>>")
     terms = HashingTF(inputCol="terms", outputCol="term_vector", numFeatures=TERM_SLOTS, binary=True)
+    # A text's terms are found once, then shared by its classes.
+    rows = terms.transform(_with_terms(usable.unionByName(empty), "text")).select("term_vector", F.explode("parts").alias("part")).select(
+        "term_vector", "part.*").where("weight > 0")
     classes = LogisticRegression(featuresCol="term_vector", labelCol="class", weightCol="weight", family="multinomial", regParam=regularisation,
                                  standardization=False, maxIter=60, probabilityCol="class_probability", rawPredictionCol="class_score", predictionCol="likeliest")
-    return PipelineModel([terms, classes.fit(terms.transform(rows))])
+    return PipelineModel([terms, classes.fit(rows)])
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "review_text") -> DataFrame:

@@ -140,3 +140,14 @@ def test_learned_sentiment_beats_word_list_and_mean(spark, odd_dir):
     learned = rmse(lambda r: r.predicted_rating)
     assert learned < 0.75 * rmse(lambda r: mean) and learned < rmse(lambda r: r.sentiment_rating)
     assert all(abs(r.negative + r.neutral + r.positive - 1) < 1e-9 for r in rows)
+
+
+def test_sentiment_rows_are_dealt_by_number(spark, monkeypatch):
+    monkeypatch.setattr(sentiment, "TEXTS_PER_TASK", 10)
+    # Made-up review texts for the test.
+    rated = spark.createDataFrame([(f"{'lovely' if i % 2 else 'awful'} dress {i}", 10.0 if i % 2 else 0.0) for i in range(40)],
+                                  "review_text string, rating double").coalesce(1)
+    sizes = [len(part) for part in sentiment._dealt(rated).rdd.glom().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 11
+    got = [r.predicted_rating for r in sentiment.predict(sentiment.fit(rated), rated.limit(2)).orderBy("rating").collect()]
+    assert got[0] < 4 and got[1] > 6
