@@ -5,7 +5,8 @@ import os
 import pytest
 
 from occasio.llm import mixing, near_duplicates
-from occasio.operators import catalog as operators, clustering, embeddings, overrides
+from occasio.operators import catalog as operators, clustering, embeddings, overrides, ranker
+from occasio.operators.ranking import hybrid_scores
 from occasio.plans import analytics, catalog, pipeline, ranking, reports, standardize, style
 from tests.conftest import DATA_DIR
 
@@ -88,6 +89,17 @@ def test_style_vectors_are_not_broadcast(spark, tmp_path):
     assert [r.style_score for r in embeddings.style_scores(history, centroids, vectors).collect()] == [1.0]
 
 
+def test_scored_cells_are_not_broadcast(spark, tmp_path):
+    rows = stored(spark, tmp_path / "rows", [(1, "c", "p", 8.0)], "review_id long, context string, product_code string, rating double")
+    scores = stored(spark, tmp_path / "scores", [("c", "p", 7.0, 0.5, 1)], "context string, product_code string, cf_rating_score double, cf_fit_score double, n_users long")
+    similar = stored(spark, tmp_path / "style", [("c", "p", 0.5)], "context string, product_code string, style_score double")
+    features, blended = ranker.training_features(rows, scores, similar, rows), hybrid_scores(scores, similar)
+    for df, number in ((features, 5), (blended, 1)):
+        on_products = [line for line in joins(df) if "product_code" in line]
+        assert len(on_products) == number and not any("Broadcast" in line for line in on_products)
+    assert features.first().cf_cbf_interaction == 3.5 and blended.first().final_score == pytest.approx(3.75)
+
+
 def test_many_corrections_and_clusters_are_not_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(overrides, "BROADCAST_OVERRIDES", 0)
     reviews = stored(spark, tmp_path / "reviews", [(1, "u", "i", 4.0, "work", 0.0, 0.0, 0.0, "a")], "review_id long, user_id string, item_id string, "
